@@ -20,16 +20,21 @@ from pyspark.sql import functions as F
 
 
 def first_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str,
-                   flag: str = "is_first") -> DataFrame:
+                   flag: str = "is_first", nulls_group: bool = False) -> DataFrame:
     """Add boolean ``flag``: true for the first row of each key group in ascending ``order``.
 
-    ``row_id`` must be unique per row and is the last tie-break. Rows with a NULL key are never
-    first (NULLs never collide, so they claim nothing).
+    ``row_id`` must be unique per row and is the last tie-break. By default rows with a NULL key
+    are never first (NULLs never collide, so they claim nothing); with ``nulls_group`` NULL keys
+    form one group, as in GROUP BY.
     """
-    has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    winners = (df.where(~has_null)
+    if not nulls_group:
+        has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        df_keys = df.where(~has_null)
+    else:
+        df_keys = df
+    winners = (df_keys
                .groupBy(*keys)
-               .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(row_id))).alias("_w"))
+               .agg(F.min(F.struct(*[F.col(c) for c in [*order, row_id] if c != row_id], F.col(row_id))).alias("_w"))
                .select(F.col(f"_w.{row_id}").alias(row_id), F.lit(True).alias(flag)))
     return df.join(winners, row_id, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 

@@ -63,16 +63,14 @@ def _resolve(spark: SparkSession, root: str, name: str) -> str:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeated rows.
+    """Drop exact repeated rows (a hash aggregate over all columns, combined map-side).
 
-    In the extracts, rows sharing a primary key are exact copies, so de-duplicating on the key is
-    the same as a full-row distinct and compares far less. Votes are clustered by queue item so the
-    same exchange also serves the per-item tallies and joins that follow.
+    Votes and queue items are first clustered by queue item, so the one exchange also serves the
+    per-item tallies and the vote-to-item joins that follow.
     """
-    key = PRIMARY_KEYS[name]
-    if name == "votes":
-        return df.repartition("queue_item_id").dropDuplicates(["queue_item_id", key])
-    return df.dropDuplicates([key])
+    if name in ("votes", "queue_items"):
+        return df.repartition("queue_item_id").distinct()
+    return df.distinct()
 
 
 @dataclass(frozen=True)
