@@ -17,7 +17,7 @@ from encore.functions.text import normalize_code
 from encore.operators import ingest, playback, quality
 from encore.plans.reports import SNAPSHOT_AS_OF
 from encore.session import new_run_dir
-from encore.sources.tables import load_requests, load_tables, materialize
+from encore.sources.tables import load_requests, load_tables, materialize, read_table
 
 
 def write_run(spark: SparkSession, job: str, result: DataFrame, tables: dict[str, DataFrame],
@@ -178,3 +178,35 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_domains(load_tables(spark, data_dir, distinct=False))
+
+
+def flatten_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored search responses as one row per returned track."""
+    from encore.sources.search import flatten_tracks as flatten
+    from encore.sources.tables import read_table
+    return flatten(read_table(spark, data_dir, "search_responses"))
+
+
+def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's request log typed, de-duplicated, quarantined and written by endpoint."""
+    from encore.sources.requests import ingest_request_log as ingest_log
+    from encore.sources.tables import read_table
+    return ingest_log(read_table(spark, data_dir, "api_requests"), new_run_dir(spark, "ingest_request_log"))
+
+
+def load_snapshot(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Typed read of the nine extracts, exact repeats dropped, written as a snapshot with row counts.
+
+    ``out`` defaults to a new folder; an existing snapshot there is kept unless ``overwrite``.
+    """
+    from encore.sources.schemas import TABLE_SCHEMAS
+    from encore.sources.tables import read_table
+    out = out or new_run_dir(spark, "load_snapshot")
+    mode = "overwrite" if overwrite else "ignore"
+    rows = []
+    for name in TABLE_SCHEMAS:
+        raw = read_table(spark, data_dir, name)
+        raw.distinct().write.mode(mode).parquet(posixpath.join(out, name))
+        kept = spark.read.parquet(posixpath.join(out, name)).count()
+        rows.append((name, raw.count(), kept))
+    return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint")
