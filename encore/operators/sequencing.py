@@ -57,12 +57,13 @@ def sequence(df: DataFrame, partition: Sequence[str], order: Sequence[Column], b
     tagged = df.withColumns({name: expr for name, expr in zip(bucket_names, buckets)})
     group = [*partition, *bucket_names]
 
-    counts = tagged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    # Number rows inside each bucket; the bucket sizes are read off the same numbered rows, so the
+    # input is shuffled once and the exchange is reused for the offsets.
+    local = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    counts = local.groupBy(*group).agg(F.max("_rn").alias("_n"))
     before = (Window.partitionBy(*partition).orderBy(*[F.col(b).asc_nulls_first() for b in bucket_names])
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-
-    local = tagged.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return (local.join(offsets, group, "inner")
             .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop(*bucket_names, "_rn", "_off"))

@@ -8,7 +8,6 @@ removed on load so that every operator works over distinct rows.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,16 +41,32 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, name if name.endswith(".parquet") else f"{name}.parquet")
 
 
+# Paths whose stored schema was already checked in this process, keyed with their modification time.
+_CHECKED: set[tuple[str, int]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, *, path: str | None = None) -> DataFrame:
-    """Read one table with its fixed schema; raise SchemaMismatch if the file disagrees."""
+    """Read one table with its fixed schema; raise SchemaMismatch if the file disagrees.
+
+    The stored schema is compared once per path and modification time, so repeated jobs over the
+    same snapshot do not re-read footers.
+    """
     ensure_session(spark)
     wanted = ALL_SCHEMAS[name]
     path = path or _resolve(spark, root, name)
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, wanted, path)
+    stamp = (path, _modified(spark, path))
+    if stamp not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, wanted, path)
+        _CHECKED.add(stamp)
     return spark.read.schema(wanted).parquet(path)
 
 
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime())
+
+
 def _resolve(spark: SparkSession, root: str, name: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -73,25 +88,40 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.distinct()
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The nine operational tables as DataFrames. Immutable: transforms return a new bundle."""
-
-    users: DataFrame
-    logins: DataFrame
-    provider_tokens: DataFrame
-    artists: DataFrame
-    songs: DataFrame
-    sessions: DataFrame
-    participants: DataFrame
-    queue_items: DataFrame
-    votes: DataFrame
+    """The nine operational tables as DataFrames. Immutable: transforms return a new bundle.
+
+    Tables may be given as DataFrames or as zero-argument loaders; a loader runs on first access,
+    so a job only scans (and lists files of) the tables it uses.
+    """
+
+    __slots__ = ("_frames",)
+
+    def __init__(self, **frames):
+        missing = set(TABLE_SCHEMAS) - set(frames)
+        if missing:
+            raise TypeError(f"missing tables: {sorted(missing)}")
+        object.__setattr__(self, "_frames", dict(frames))
+
+    def __getattr__(self, name: str) -> DataFrame:
+        frames = object.__getattribute__(self, "_frames")
+        if name not in frames:
+            raise AttributeError(name)
+        value = frames[name]
+        if callable(value) and not isinstance(value, DataFrame):
+            value = value()
+            frames[name] = value
+        return value
+
+    def __setattr__(self, name, value):
+        raise AttributeError("Tables is immutable; use with_()")
 
     def with_(self, **changes: DataFrame) -> "Tables":
-        return replace(self, **changes)
+        frames = object.__getattribute__(self, "_frames")
+        return Tables(**{**frames, **changes})
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
 
 
 # Tables whose extracts may repeat rows exactly.
@@ -100,11 +130,13 @@ REPEATING_TABLES = {"queue_items", "votes", "api_requests"}
 
 def load_tables(spark: SparkSession, root: str, *, distinct: bool = True) -> Tables:
     """Typed scan of the nine tables under ``root``; exact repeats removed unless distinct=False."""
-    frames = {}
-    for name in TABLE_SCHEMAS:
-        df = read_table(spark, root, name)
-        frames[name] = distinct_rows(df, name) if distinct and name in REPEATING_TABLES else df
-    return Tables(**frames)
+    def loader(name: str):
+        def load() -> DataFrame:
+            df = read_table(spark, root, name)
+            return distinct_rows(df, name) if distinct and name in REPEATING_TABLES else df
+        return load
+
+    return Tables(**{name: loader(name) for name in TABLE_SCHEMAS})
 
 
 def load_requests(spark: SparkSession, root: str, endpoint: str | None = None) -> DataFrame:
@@ -131,8 +163,10 @@ def write_tables(t: Tables, path: str, mode: str = "errorifexists") -> str:
 
 def read_snapshot(spark: SparkSession, path: str) -> Tables:
     """Read a bundle written by write_tables (already distinct)."""
-    return Tables(**{name: read_table(spark, path, name, path=posixpath.join(path, name))
-                     for name in TABLE_SCHEMAS})
+    def loader(name: str):
+        return lambda: read_table(spark, path, name, path=posixpath.join(path, name))
+
+    return Tables(**{name: loader(name) for name in TABLE_SCHEMAS})
 
 
 def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
