@@ -27,18 +27,30 @@ def _as_datetime(value: date | datetime | str | None, end_of_range: bool = False
     return start + timedelta(days=1) if end_of_range else start
 
 
-def queued_between(items: DataFrame, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
-    """Items with start <= queued_at < end + 1 day; both days count in full.
+def queued_window(start: date | str | None = None, end: date | str | None = None):
+    """Condition start <= queued_at < end + 1 day (both days in full); None when unbounded.
 
-    A missing or empty bound adds no condition, so the filter that reaches the scan holds only
-    the bounds given.
+    A missing or empty bound adds no term, so the filter that reaches the scan holds only the
+    bounds given.
     """
     lo, hi = _as_datetime(start), _as_datetime(end, end_of_range=True)
+    terms = []
     if lo is not None:
-        items = items.where(F.col("queued_at") >= F.lit(lo))
+        terms.append(F.col("queued_at") >= F.lit(lo))
     if hi is not None:
-        items = items.where(F.col("queued_at") < F.lit(hi))
-    return items
+        terms.append(F.col("queued_at") < F.lit(hi))
+    if not terms:
+        return None
+    return terms[0] if len(terms) == 1 else terms[0] & terms[1]
+
+
+def queued_between(items: DataFrame | Tables, start: date | str | None = None,
+                   end: date | str | None = None) -> DataFrame:
+    """Items (a DataFrame, or the queue of a Tables bundle) queued between two dates, inclusive."""
+    cond = queued_window(start, end)
+    if isinstance(items, Tables):
+        return items.queue_items if cond is None else items.where("queue_items", cond)
+    return items if cond is None else items.where(cond)
 
 
 def open_sessions(t: Tables) -> DataFrame:

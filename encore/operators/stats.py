@@ -66,7 +66,7 @@ _ARTIST_COLUMNS = ["rank", "artist_id", "artist_name", "songs_queued", "total_pl
 def artist_leaderboard(t: Tables, start: date | str | None = None, end: date | str | None = None,
                        k: int = 10) -> DataFrame:
     """Top k artists by items queued in any status, optionally between two dates (both inclusive)."""
-    items = queued_between(t.queue_items, start, end)
+    items = queued_between(t, start, end)
     return ranked_leaderboard(_artist_totals(items, t, []), _artist_order(), k).select(*_ARTIST_COLUMNS)
 
 

@@ -51,7 +51,7 @@ def artist_monthly_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def queued_between(spark: SparkSession, data_dir: str, start: str | None = "2026-06-01",
                    end: str | None = "2026-06-30") -> DataFrame:
     """Queue items queued between two dates, both days included in full."""
-    return lookups.queued_between(load_tables(spark, data_dir).queue_items, start, end)
+    return lookups.queued_between(load_tables(spark, data_dir), start, end)
 
 
 def session_playback_stats(spark: SparkSession, data_dir: str) -> DataFrame:

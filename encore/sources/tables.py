@@ -78,14 +78,19 @@ def _resolve(spark: SparkSession, root: str, name: str) -> str:
 
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
-    """Drop exact repeated rows (a hash aggregate over all columns, combined map-side).
+    """Drop exact repeated rows.
 
-    Votes and queue items are first clustered by queue item, so the one exchange also serves the
-    per-item tallies and the vote-to-item joins that follow.
+    In the extracts, rows sharing a primary key are exact copies, so de-duplicating on the key is
+    the same as a full-row distinct, and unlike a full-row distinct it lets column pruning reach
+    the scan (a job that needs two columns reads two columns). Votes and queue items are clustered
+    by queue item, so the one exchange also serves the per-item tallies and vote-to-item joins.
     """
-    if name in ("votes", "queue_items"):
-        return df.repartition("queue_item_id").distinct()
-    return df.distinct()
+    key = PRIMARY_KEYS[name]
+    if name == "votes":
+        return df.repartition("queue_item_id").dropDuplicates(["queue_item_id", key])
+    if name == "queue_items":
+        return df.repartition("queue_item_id").dropDuplicates([key])
+    return df.dropDuplicates([key])
 
 
 class Tables:
@@ -95,13 +100,26 @@ class Tables:
     so a job only scans (and lists files of) the tables it uses.
     """
 
-    __slots__ = ("_frames",)
+    __slots__ = ("_frames", "_raw")
 
-    def __init__(self, **frames):
+    def __init__(self, _raw=None, **frames):
         missing = set(TABLE_SCHEMAS) - set(frames)
         if missing:
             raise TypeError(f"missing tables: {sorted(missing)}")
         object.__setattr__(self, "_frames", dict(frames))
+        object.__setattr__(self, "_raw", dict(_raw or {}))
+
+    def where(self, name: str, condition) -> DataFrame:
+        """Rows of table ``name`` satisfying ``condition``.
+
+        When the table was loaded with repeats removed, the condition is applied to the stored rows
+        before de-duplication (repeats are exact copies, so the result is the same); that lets the
+        filter reach the Parquet scan.
+        """
+        raw = object.__getattribute__(self, "_raw").get(name)
+        if raw is not None:
+            return distinct_rows(raw().where(condition), name)
+        return getattr(self, name).where(condition)
 
     def __getattr__(self, name: str) -> DataFrame:
         frames = object.__getattribute__(self, "_frames")
@@ -118,7 +136,8 @@ class Tables:
 
     def with_(self, **changes: DataFrame) -> "Tables":
         frames = object.__getattribute__(self, "_frames")
-        return Tables(**{**frames, **changes})
+        raw = {k: v for k, v in object.__getattribute__(self, "_raw").items() if k not in changes}
+        return Tables(_raw=raw, **{**frames, **changes})
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [(name, getattr(self, name)) for name in TABLE_SCHEMAS]
@@ -136,7 +155,12 @@ def load_tables(spark: SparkSession, root: str, *, distinct: bool = True) -> Tab
             return distinct_rows(df, name) if distinct and name in REPEATING_TABLES else df
         return load
 
-    return Tables(**{name: loader(name) for name in TABLE_SCHEMAS})
+    frames = {name: loader(name) for name in TABLE_SCHEMAS}
+    raw = {}
+    if distinct:
+        for name in REPEATING_TABLES & set(TABLE_SCHEMAS):
+            raw[name] = (lambda n: lambda: read_table(spark, root, n))(name)
+    return Tables(_raw=raw, **frames)
 
 
 def load_requests(spark: SparkSession, root: str, endpoint: str | None = None) -> DataFrame:
