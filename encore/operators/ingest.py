@@ -404,3 +404,60 @@ def merge_provider_tokens(t: Tables, requests: DataFrame) -> Applied:
         pick("updated_at", F.col("_ts")))
     outcomes = latest.select(F.col("_rid").alias("request_id"), "user_id")
     return Applied(t.with_(provider_tokens=_conform(table, PROVIDER_TOKENS)), outcomes)
+
+
+# Session replacement.
+
+def replace_sessions(t: Tables, rows: DataFrame) -> Applied:
+    """Replace sessions by code with fresh ones whose owners are ensured to exist.
+
+    ``rows``: request_id, ts, session_code, session_name, owner_username, password_hash and an
+    optional status (default Active). In (ts, request_id) order: the owner is found by username
+    (ignoring case and trailing spaces) or created; then the session holding the code is deleted
+    and a fresh one inserted with no Host row. Keys do not cascade, so a stored session that still
+    has participants or queue items is refused ('has_dependents') and stays. Outcomes: not_found
+    for a blank code, has_dependents, replaced (a session held the code), created.
+    Several rows for one code replace each other in turn; the last one's session remains.
+    """
+    status = F.coalesce(F.col("status"), F.lit("Active")) if "status" in rows.columns else F.lit("Active")
+    req = rows.select("request_id", "ts", normalize_code("session_code").alias("_code"), "session_name",
+                      strip_space("owner_username").alias("owner_username"), "password_hash",
+                      status.alias("_status"))
+    users = t.users.groupBy(fold_name("username").alias("_folded")).agg(F.min("user_id").alias("_owner"))
+    req = req.withColumn("_folded", fold_name("owner_username")).join(users, "_folded", "left")
+    new_owners = first_in_order(req.where(F.col("_owner").isNull() & F.col("owner_username").isNotNull()),
+                                ["_folded"], REQUEST_ORDER, "request_id", "_adds").where("_adds")
+    new_owners = new_ids(new_owners, max_value(t.users, "user_id"), "_new_owner")
+    req = (req.join(new_owners.select("_folded", "_new_owner"), "_folded", "left")
+           .withColumn("_owner", F.coalesce("_owner", "_new_owner")))
+
+    stored = t.sessions.select(F.col("session_code").alias("_code"), F.col("session_id").alias("_old"))
+    busy = (t.participants.select("session_id").unionByName(t.queue_items.select("session_id")).distinct()
+            .select(F.col("session_id").alias("_old"), F.lit(True).alias("_busy")))
+    stored = stored.join(busy, "_old", "left")
+    req = req.join(stored, "_code", "left")
+    blocked = F.coalesce(F.col("_busy"), F.lit(False))
+    valid = is_code(F.col("_code")) & F.col("_owner").isNotNull()
+    last = first_in_order(req.where(valid & ~blocked).withColumn("_neg_ts", -F.unix_micros("ts"))
+                          .withColumn("_neg_id", -F.col("request_id")),
+                          ["_code"], ["_neg_ts", "_neg_id"], "request_id", "_last").select("request_id", "_last")
+    earlier = first_in_order(req.where(valid & ~blocked), ["_code"], REQUEST_ORDER, "request_id",
+                             "_first").select("request_id", "_first")
+    req = req.join(last, "request_id", "left").join(earlier, "request_id", "left")
+    outcome = _first_failing((~valid, "not_found"), (blocked, "has_dependents"),
+                             (F.col("_old").isNotNull() | ~F.coalesce(F.col("_first"), F.lit(False)), "replaced"),
+                             otherwise="created")
+    classified = _checkpoint(req.withColumn("outcome", outcome))
+    winners = classified.where(F.coalesce(F.col("_last"), F.lit(False)))
+    winners = new_ids(winners, max_value(t.sessions, "session_id"), "session_id")
+    fresh = _conform(winners.select("session_id", F.col("_code").alias("session_code"), "session_name",
+                                    F.col("_owner").alias("created_by_user_id"), F.col("ts").alias("created_at"),
+                                    F.col("_status").alias("status")), SESSIONS)
+    deleted = classified.where(F.col("outcome") == "replaced").select(F.col("_old").alias("session_id")).distinct()
+    sessions = t.sessions.join(deleted, "session_id", "left_anti").unionByName(fresh)
+    owners = _conform(new_owners.select(F.col("_new_owner").alias("user_id"), F.col("owner_username").alias("username"),
+                                        "password_hash", F.col("ts").alias("created_at")), USERS)
+    outcomes = classified.join(winners.select("request_id", "session_id"), "request_id", "left").select(
+        "request_id", "outcome", F.col("_code").alias("session_code"), F.col("_owner").alias("owner_user_id"),
+        "session_id")
+    return Applied(t.with_(users=t.users.unionByName(owners), sessions=sessions), outcomes)

@@ -202,3 +202,30 @@ def test_merge_provider_tokens_last_update_wins(spark):
     assert table[2] == stored[1]
     assert table[3]["created_at"] == at(7) and table[3]["expires_at"] == at(17)
     assert set(table) == {1, 2, 3}
+
+
+def test_replace_sessions(spark):
+    t = tables(spark, users=[user(1, "MockHost ")],
+               sessions=[session(1, "TESTX", owner=1), session(2, "BUSYY", owner=1)],
+               participants=[dict(participant_id=1, session_id=2, user_id=1, joined_at=at(-9), role="Host")])
+    # Made-up owner credentials for the test.
+    rows = [dict(request_id=1, ts=at(1), session_code="testx", session_name="Mock", owner_username="mockhost",
+                 password_hash="h"),
+            dict(request_id=2, ts=at(2), session_code="BUSYY", session_name="Mock", owner_username="mockhost",
+                 password_hash="h"),
+            dict(request_id=3, ts=at(3), session_code="NEWCO", session_name="Mock", owner_username="other",
+                 password_hash="h"),
+            dict(request_id=4, ts=at(4), session_code="NEWCO", session_name="Again", owner_username="Other ",
+                 password_hash="h")]
+    df = spark.createDataFrame(rows, "request_id long, ts timestamp, session_code string, session_name string, "
+                                     "owner_username string, password_hash string")
+    applied = ingest.replace_sessions(t, df)
+    got = by_id(applied.outcomes)
+    assert {k: v["outcome"] for k, v in got.items()} == {1: "replaced", 2: "has_dependents", 3: "created",
+                                                          4: "replaced"}
+    assert got[1]["owner_user_id"] == 1 and got[3]["owner_user_id"] == got[4]["owner_user_id"] == 2
+    sessions = {r.session_code: r for r in applied.tables.sessions.collect()}
+    assert sorted(sessions) == ["BUSYY", "NEWCO", "TESTX"]
+    assert sessions["TESTX"].session_id == 3 and sessions["NEWCO"].session_name == "Again"
+    assert sessions["BUSYY"].session_id == 2
+    assert applied.tables.users.count() == 2
