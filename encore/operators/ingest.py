@@ -173,10 +173,15 @@ def assign_session_codes(t: Tables, requests: DataFrame, seed: str = "encore",
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's checkpoint folder."""
-    from encore.session import work_root
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write df as a Parquet table in the shared work folder and read it back.
+
+    Unlike an RDD checkpoint this computes the plan once, survives executor loss, and gives the
+    optimizer real file sizes for the steps that follow (so small intermediate results can be
+    broadcast).
+    """
+    from encore.session import new_run_dir
+    from encore.sources.tables import materialize
+    return materialize(df, new_run_dir(df.sparkSession, "stage"))
 
 
 def create_sessions(t: Tables, requests: DataFrame, seed: str = "encore") -> Applied:
