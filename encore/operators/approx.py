@@ -36,7 +36,7 @@ def approx_artist_listeners(t: Tables) -> DataFrame:
 
 def approx_wait_percentiles(t: Tables) -> DataFrame:
     """Per session: started items and approximate median and 90th percentile of the wait."""
-    waits = (t.queue_items.where(F.col("queued_at").isNotNull() & F.col("started_at").isNotNull())
+    waits = (t.where("queue_items", F.col("queued_at").isNotNull() & F.col("started_at").isNotNull())
              .select("session_id", seconds_between("queued_at", "started_at").alias("wait")))
     q = F.percentile_approx("wait", [0.5, 0.9], PERCENTILE_ACCURACY)
     return (waits.groupBy("session_id").agg(F.count(F.lit(1)).alias("started_items"), q.alias("_q"))

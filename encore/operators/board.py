@@ -67,7 +67,7 @@ def split_queue(ranked: DataFrame) -> DataFrame:
 
 def now_playing(t: Tables) -> DataFrame:
     """Per session, the Playing item with the lowest id, with song and artist names."""
-    playing = (t.queue_items.where(F.col("status") == "Playing")
+    playing = (t.where("queue_items", F.col("status") == "Playing")
                .select("queue_item_id", "session_id", "song_id", "started_at")
                .join(t.songs.select("song_id", "song_name", "artist_id"), "song_id")
                .join(t.artists.select("artist_id", "artist_name"), "artist_id"))
@@ -82,8 +82,9 @@ def next_track(t: Tables, items: DataFrame | None = None) -> DataFrame:
     ``items`` defaults to the stored queue; playback passes the queue state after expiry. Items
     whose song or artist is missing are ignored; the adding user need not exist.
     """
-    items = t.queue_items if items is None else items
-    candidates = (items.where(F.col("status") == "Queued")
+    queued = t.where("queue_items", F.col("status") == "Queued") if items is None else items.where(
+        F.col("status") == "Queued")
+    candidates = (queued
                   .select("queue_item_id", "session_id", "song_id", "queued_at")
                   .join(t.songs.where(F.col("track_uri").isNotNull())
                         .select("song_id", "track_uri", "song_name", "artist_id"), "song_id")

@@ -16,6 +16,7 @@ from encore.functions.numbers import average_2dp
 from encore.functions.text import fold_name
 from encore.operators.board import vote_tallies
 from encore.operators.lookups import queued_between
+from encore.operators.sequencing import sequence
 from encore.sources.schemas import OPEN_STATUSES
 from encore.sources.tables import Tables
 
@@ -85,7 +86,7 @@ def artist_monthly_leaderboard(t: Tables, k: int = 10) -> DataFrame:
 
 def session_playback_stats(t: Tables) -> DataFrame:
     """Per session: Played items whose song exists, their catalog seconds, and the 2-decimal mean."""
-    played = (t.queue_items.where(F.col("status") == "Played").groupBy("session_id", "song_id")
+    played = (t.where("queue_items", F.col("status") == "Played").groupBy("session_id", "song_id")
               .agg(F.count(F.lit(1)).alias("_n"))
               .join(t.songs.select("song_id", "duration_seconds"), "song_id")
               .groupBy("session_id")
@@ -193,7 +194,7 @@ def daily_activity(t: Tables) -> DataFrame:
 
 def song_skip_rate(t: Tables) -> DataFrame:
     """Per song with a Played or Skipped item: played, skipped and skipped / (played + skipped)."""
-    per_song = (t.queue_items.where(F.col("status").isin("Played", "Skipped")).groupBy("song_id")
+    per_song = (t.where("queue_items", F.col("status").isin("Played", "Skipped")).groupBy("song_id")
                 .agg(F.count(F.when(F.col("status") == "Played", 1)).alias("played"),
                      F.count(F.when(F.col("status") == "Skipped", 1)).alias("skipped")))
     return (per_song.join(t.songs.select("song_id", "song_name"), "song_id")
@@ -202,7 +203,7 @@ def song_skip_rate(t: Tables) -> DataFrame:
 
 
 def _waits(t: Tables) -> DataFrame:
-    return (t.queue_items.where(F.col("queued_at").isNotNull() & F.col("started_at").isNotNull())
+    return (t.where("queue_items", F.col("queued_at").isNotNull() & F.col("started_at").isNotNull())
             .select("session_id", seconds_between("queued_at", "started_at").alias("wait")))
 
 
@@ -214,16 +215,23 @@ def queue_wait_times(t: Tables) -> DataFrame:
 
 
 def playback_history(t: Tables) -> DataFrame:
-    """Each session's Played items in play order with the gap since the previous one ended."""
-    played = (t.queue_items.where((F.col("status") == "Played") & F.col("started_at").isNotNull()
-                                  & F.col("ended_at").isNotNull())
-              .select("session_id", "queue_item_id", "started_at", "ended_at"))
+    """Each session's Played items in play order with the gap since the previous one ended.
+
+    Play order is numbered with the bucketed sequence (hour of start), and the previous item is
+    found by an equi-join on (session, play_order - 1), whose keys are unique, so a session with a
+    very long history is not funnelled through one task.
+    """
+    played = t.where("queue_items", (F.col("status") == "Played") & F.col("started_at").isNotNull()
+                     & F.col("ended_at").isNotNull()).select("session_id", "queue_item_id", "started_at", "ended_at")
     order = [F.col("started_at").asc(), F.col("queue_item_id").asc()]
-    numbered = played.withColumn("play_order", F.row_number().over(
-        Window.partitionBy("session_id").orderBy(*order)).cast("int"))
-    previous_end = F.lag("ended_at").over(Window.partitionBy("session_id").orderBy(*order))
-    return numbered.select("session_id", "queue_item_id", "play_order", "started_at", "ended_at",
-                           seconds_between(previous_end, F.col("started_at")).alias("gap_seconds"))
+    numbered = sequence(played, ["session_id"], order,
+                        [F.floor(F.unix_micros("started_at") / F.lit(3_600_000_000))], out="play_order")
+    numbered = numbered.withColumn("play_order", F.col("play_order").cast("int"))
+    previous = numbered.select("session_id", (F.col("play_order") + 1).alias("play_order"),
+                               F.col("ended_at").alias("_previous_end"))
+    return (numbered.join(previous, ["session_id", "play_order"], "left")
+            .select("session_id", "queue_item_id", "play_order", "started_at", "ended_at",
+                    seconds_between("_previous_end", "started_at").alias("gap_seconds")))
 
 
 def duplicate_artist_names(t: Tables) -> DataFrame:

@@ -219,7 +219,7 @@ def format_clock_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_elapsed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each Played item actually played, rounded to seconds, with its dashboard label."""
-    played = load_tables(spark, data_dir).queue_items.where(F.col("status") == "Played")
+    played = load_tables(spark, data_dir).where("queue_items", F.col("status") == "Played")
     elapsed = seconds_between("started_at", "ended_at")
     rounded = F.floor(F.coalesce(elapsed, F.lit(0.0)) + F.lit(0.5)).cast("long")
     return played.select("queue_item_id", rounded.alias("elapsed_seconds"), format_elapsed(elapsed).alias("label"))
