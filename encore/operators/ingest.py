@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from encore.functions.numbers import coerce_duration
 from encore.functions.text import blank_to_null, code_key, fold_name, is_code, normalize_code, strip_space
 from encore.operators.lookups import lookup_users, open_sessions, votable_requests
-from encore.operators.sequencing import first_in_order, max_value, minute_bucket, sequence
+from encore.operators.sequencing import first_in_order, max_value, minute_bucket, sequence, time_bucket
 from encore.sources.schemas import (ARTISTS, LOGINS, PARTICIPANTS, PROVIDER_TOKENS, QUEUE_ITEMS, SESSIONS, SONGS,
                                     USERS, VOTES)
 from encore.sources.tables import Tables
@@ -41,8 +41,12 @@ def _order() -> list[Column]:
 
 
 def new_ids(df: DataFrame, start_after: int, out: str, partition: list[str] | None = None) -> DataFrame:
-    """Give each row an id start_after + 1, + 2, ... in (ts, request_id) order (per partition)."""
-    numbered = sequence(df, partition or [], _order(), [minute_bucket("ts")], out="_seq")
+    """Give each row an id start_after + 1, + 2, ... in (ts, request_id) order (per partition).
+
+    Global numbering buckets rows by second, so even a very busy log spreads over many tasks and
+    the bucket-count table stays at one row per second of the log.
+    """
+    numbered = sequence(df, partition or [], _order(), [time_bucket("ts", 1 if not partition else 60)], out="_seq")
     return numbered.withColumn(out, (F.lit(start_after) + F.col("_seq")).cast("long")).drop("_seq")
 
 

@@ -39,10 +39,15 @@ def first_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], row
     return df.join(winners, row_id, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def time_bucket(ts: Column | str, seconds: int = 60) -> Column:
+    """Monotone bucket of a timestamp: whole ``seconds``-long periods since the epoch."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)).cast("long")
+
+
 def minute_bucket(ts: Column | str) -> Column:
     """Monotone bucket of a timestamp: whole minutes since the epoch."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c) / F.lit(60_000_000)).cast("long")
+    return time_bucket(ts, 60)
 
 
 def sequence(df: DataFrame, partition: Sequence[str], order: Sequence[Column], buckets: Sequence[Column],
