@@ -1,6 +1,6 @@
 """Approximate distinct counts and percentiles, cheap enough to refresh over all sessions at once.
 
-HyperLogLog++ sketches and quantile summaries merge map-side, so state per group stays small no
+HyperLogLog sketches and quantile summaries merge map-side, so state per group stays small no
 matter how many rows a session or artist has.
 """
 
@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from encore.functions.clock import seconds_between
 from encore.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketches (well inside a 5 % error budget).
-DISTINCT_RSD = 0.01
+# Distinct counts use HLL sketches with 2^14 buckets: about 0.8 % relative standard error for
+# large groups, and coupon lists (practically exact) for small ones, inside a 5 % error budget.
+HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most 1 / accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
 
+def _distinct_estimate(column: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("double")
+
+
 def approx_session_voters(t: Tables) -> DataFrame:
     """Per session with votes on existing items: estimated distinct voters."""
     votes = t.votes.select("queue_item_id", "user_id").join(
         t.queue_items.select("queue_item_id", "session_id"), "queue_item_id")
     return (votes.groupBy("session_id")
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("voters")))
+            .agg(_distinct_estimate("user_id").alias("voters")))
 
 
 def approx_artist_listeners(t: Tables) -> DataFrame:
@@ -31,7 +36,7 @@ def approx_artist_listeners(t: Tables) -> DataFrame:
     per_song = (t.queue_items.groupBy("song_id", "added_by_user_id").agg(F.count(F.lit(1)).alias("_n"))
                 .join(t.songs.select("song_id", "artist_id"), "song_id"))
     return (per_song.groupBy("artist_id")
-            .agg(F.approx_count_distinct("added_by_user_id", DISTINCT_RSD).cast("double").alias("listeners")))
+            .agg(_distinct_estimate("added_by_user_id").alias("listeners")))
 
 
 def approx_wait_percentiles(t: Tables) -> DataFrame:
