@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from encore.sources.schemas import ENDPOINTS
 
-REQUEST_KEY = ["request_id"]
-
-
 def malformed() -> F.Column:
     """A request row that cannot be applied: unknown endpoint, or no request_id or ts."""
     return (~F.coalesce(F.col("endpoint").isin(ENDPOINTS), F.lit(False)) | F.col("request_id").isNull()

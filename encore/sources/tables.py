@@ -61,6 +61,13 @@ def read_table(spark: SparkSession, root: str, name: str, *, path: str | None =
     return spark.read.schema(wanted).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def _modified(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,11 +75,8 @@ def _modified(spark: SparkSession, path: str) -> int:
 
 
 def _resolve(spark: SparkSession, root: str, name: str) -> str:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for candidate in (posixpath.join(root, f"{name}.parquet"), posixpath.join(root, name)):
-        p = jvm.org.apache.hadoop.fs.Path(candidate)
-        if p.getFileSystem(conf).exists(p):
+        if path_exists(spark, candidate):
             return candidate
     return posixpath.join(root, f"{name}.parquet")
 

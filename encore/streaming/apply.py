@@ -16,15 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.requestlog import apply_requests
-from encore.sources.tables import Tables, read_snapshot, write_tables
+from encore.sources.tables import Tables, path_exists, read_snapshot, write_tables
 from encore.streaming.sources import read_stream, run_until_caught_up
-from encore.streaming.votes import _has_files
 
 
 def latest_version(spark: SparkSession, out: str, initial: Tables) -> Tables:
     """The newest committed snapshot under ``out``, else ``initial``."""
     commits = posixpath.join(out, "commits")
-    if not _has_files(spark, commits):
+    if not path_exists(spark, commits):
         return initial
     newest = spark.read.parquet(commits).orderBy(F.col("batch_id").desc()).first()
     return read_snapshot(spark, newest["path"])
@@ -33,7 +32,7 @@ def latest_version(spark: SparkSession, out: str, initial: Tables) -> Tables:
 def outcomes_so_far(spark: SparkSession, out: str) -> DataFrame:
     """Outcome of every request applied so far (one row per request_id)."""
     path = posixpath.join(out, "outcomes")
-    if not _has_files(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "request_id bigint, endpoint string, outcome string")
     return spark.read.parquet(path).dropDuplicates(["request_id"])
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from encore.sources.requests import malformed, request_summary
 from encore.sources.schemas import API_REQUESTS
+from encore.sources.tables import path_exists
 from encore.streaming.sources import batch_folder, read_stream, run_until_caught_up
-from encore.streaming.votes import _has_files
 
 
 def stream_request_ingest(spark: SparkSession, source: str, out: str, files: str | None = None,
@@ -52,13 +52,13 @@ def ingest_summary(spark: SparkSession, out: str) -> DataFrame:
     """Per-endpoint summary of what the ingest streams have written so far."""
     def table(name: str) -> DataFrame:
         path = posixpath.join(out, name)
-        if _has_files(spark, path):
+        if path_exists(spark, path):
             return spark.read.parquet(path)
         return spark.createDataFrame([], API_REQUESTS)
 
     # Counts only grow, and a replayed batch appends the same counts again: the maximum is current.
     read = (spark.read.parquet(posixpath.join(out, "read_counts")).groupBy("endpoint")
             .agg(F.max("rows_read").alias("rows_read"))
-            if _has_files(spark, posixpath.join(out, "read_counts"))
+            if path_exists(spark, posixpath.join(out, "read_counts"))
             else spark.createDataFrame([], "endpoint string, rows_read bigint"))
     return request_summary(read, table("requests"), table("quarantine"))

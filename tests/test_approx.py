@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from encore.plans import reports
-from tests.oracle import duck
+from tests.duckdb_check import duck
 
 
 def test_distinct_voters_and_listeners_within_five_percent(spark, sf001):

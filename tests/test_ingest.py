@@ -229,3 +229,48 @@ def test_replace_sessions(spark):
     assert sessions["TESTX"].session_id == 3 and sessions["NEWCO"].session_name == "Again"
     assert sessions["BUSYY"].session_id == 2
     assert applied.tables.users.count() == 2
+
+
+def sequential_sessions(stored_codes: set[str], users: dict[int, str], reqs: list[dict], assigned: dict[int, str]):
+    used = set(stored_codes)
+    out = {}
+    for r in sorted(reqs, key=lambda r: (r["ts"], r["request_id"])):
+        rid, code = r["request_id"], r["session_code"]
+        if r["user_id"] not in users:
+            out[rid] = ("not_logged_in", None)
+            continue
+        if code is None:
+            got = assigned.get(rid)
+            out[rid] = ("created", got) if got else ("code_exhausted", None)
+            continue
+        norm = code.strip().upper()
+        if len(norm) != 5 or not all("A" <= ch <= "Z" for ch in norm):
+            out[rid] = ("bad_code", None)
+        elif norm in used:
+            out[rid] = ("code_in_use", None)
+        else:
+            used.add(norm)
+            out[rid] = ("created", norm)
+    return out
+
+
+def test_create_sessions_equals_sequential(spark):
+    rng = random.Random(5)
+    users = {1: "ana", 2: "bo", 3: "cy"}
+    stored = {"AAAAA", "BBBBB"}
+    t = tables(spark, users=[user(k, v) for k, v in users.items()],
+               sessions=[session(i + 1, c, "Ended") for i, c in enumerate(sorted(stored))])
+    codes = ["aaaaa", " CCCCC", "ccccc ", "DDDDD", "dd1dd", "", None, None, "EEEE", "\tEEEEE"]
+    reqs = [dict(request_id=i, ts=at(rng.randint(0, 12)), endpoint="create_session", user_id=rng.choice([1, 2, 3, 4, None]),
+                 session_code=rng.choice(codes), session_name=rng.choice([None, "", " x "])) for i in range(1, 60)]
+    applied = ingest.create_sessions(t, requests(spark, reqs))
+    got = by_id(applied.outcomes)
+    assigned = {rid: v["session_code"] for rid, v in got.items()
+                if v["outcome"] == "created" and next(r for r in reqs if r["request_id"] == rid)["session_code"] is None}
+    named = {r["session_code"].strip().upper() for r in reqs if r["session_code"] is not None}
+    assert not set(assigned.values()) & (named | stored)
+    assert len(set(assigned.values())) == len(assigned)
+    expected = sequential_sessions(stored, users, reqs, assigned)
+    assert {k: (v["outcome"], v["session_code"]) for k, v in got.items()} == expected
+    created = sorted((r["ts"], r["request_id"]) for r in reqs if got[r["request_id"]]["outcome"] == "created")
+    assert [got[rid]["session_id"] for _, rid in created] == list(range(3, 3 + len(created)))

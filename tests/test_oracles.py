@@ -1,11 +1,11 @@
-"""Each query against its DuckDB reference SQL, on the sf0.01 tables and on the small odd copy."""
+"""Each query against its DuckDB SQL, on the sf0.01 tables and on the small odd copy."""
 
 from __future__ import annotations
 
 import pytest
 
 from encore.plans import reports, transforms
-from tests.oracle import assert_same, sql_for
+from tests.duckdb_check import assert_same, sql_for
 
 QUERIES = {
     "top_queued_songs": reports.top_queued_songs,
@@ -64,10 +64,10 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_sql(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), sf001, sql_for(name))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), odd, sql_for(name))
