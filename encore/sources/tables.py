@@ -154,9 +154,14 @@ REPEATING_TABLES = {"queue_items", "votes", "api_requests"}
 def load_tables(spark: SparkSession, root: str, *, distinct: bool = True) -> Tables:
     """Typed scan of the nine tables under ``root``; exact repeats removed unless distinct=False."""
     def loader(name: str):
+        loaded: list[DataFrame] = []
+
         def load() -> DataFrame:
-            df = read_table(spark, root, name)
-            return distinct_rows(df, name) if distinct and name in REPEATING_TABLES else df
+            # Memoised, so bundles derived with with_() share one DataFrame per unchanged table.
+            if not loaded:
+                df = read_table(spark, root, name)
+                loaded.append(distinct_rows(df, name) if distinct and name in REPEATING_TABLES else df)
+            return loaded[0]
         return load
 
     frames = {name: loader(name) for name in TABLE_SCHEMAS}

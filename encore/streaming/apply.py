@@ -1,32 +1,60 @@
-"""Continuous application of request files to versioned snapshots (enqueue, votes, ticks ...).
+"""Continuous application of request files (enqueue, votes, ticks ...) to a snapshot, as deltas.
 
 Each micro-batch (requests de-duplicated on request_id with streaming state) is applied with
-``apply_requests`` to the newest committed snapshot version, and written as a new version folder
-together with its outcomes; a commit record naming the folder is appended last. A batch replayed
-after a failure writes a fresh folder and commits it again with the same content, so readers that
-take the newest commit see each request applied exactly once. Nothing is overwritten or deleted.
+``apply_requests`` to the current state, which is the base snapshot overlaid with the delta rows
+of all earlier batches (per primary key, the row from the latest batch wins). Only the rows a
+batch adds or changes are appended, tagged with the batch id, together with the batch's outcomes.
+A batch replayed after a failure sees the same earlier deltas and appends the same rows again,
+which the overlay absorbs, so every request is applied exactly once and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.requestlog import apply_requests
-from encore.sources.tables import Tables, path_exists, read_snapshot, write_tables
+from encore.sources.schemas import PRIMARY_KEYS, TABLE_SCHEMAS
+from encore.sources.tables import Tables, path_exists
 from encore.streaming.sources import read_stream, run_until_caught_up
 
+BATCH = "_batch"
 
-def latest_version(spark: SparkSession, out: str, initial: Tables) -> Tables:
-    """The newest committed snapshot under ``out``, else ``initial``."""
-    commits = posixpath.join(out, "commits")
-    if not path_exists(spark, commits):
-        return initial
-    newest = spark.read.parquet(commits).orderBy(F.col("batch_id").desc()).first()
-    return read_snapshot(spark, newest["path"])
+
+def _deltas(spark: SparkSession, out: str, table: str) -> DataFrame | None:
+    path = posixpath.join(out, "deltas", table)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def current_state(spark: SparkSession, base: Tables, out: str, before_batch: int | None = None) -> Tables:
+    """The base snapshot overlaid with the deltas of batches before ``before_batch`` (all if None)."""
+    changes = {}
+    for table in TABLE_SCHEMAS:
+        deltas = _deltas(spark, out, table)
+        if deltas is None:
+            continue
+        if before_batch is not None:
+            deltas = deltas.where(F.col(BATCH) < before_batch)
+        key = PRIMARY_KEYS[table]
+        columns = TABLE_SCHEMAS[table].fieldNames()
+        latest = (deltas.groupBy(key).agg(F.max_by(F.struct(*columns), F.col(BATCH)).alias("_row"))
+                  .select("_row.*"))
+        stored = getattr(base, table)
+        changes[table] = stored.join(latest.select(key), key, "left_anti").unionByName(latest.select(*columns))
+    return base.with_(**changes) if changes else base
+
+
+def changed_rows(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
+    """Rows of ``after`` that are new or differ from ``before`` (compared by primary key, NULL-safe)."""
+    key = PRIMARY_KEYS[table]
+    columns = TABLE_SCHEMAS[table].fieldNames()
+    old = before.select(*[F.col(c).alias(f"_old_{c}") for c in columns])
+    joined = after.join(old, F.col(key) == F.col(f"_old_{key}"), "left")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in columns])
+    return joined.where(F.col(f"_old_{key}").isNull() | ~same).select(*columns)
 
 
 def outcomes_so_far(spark: SparkSession, out: str) -> DataFrame:
@@ -46,13 +74,16 @@ def stream_apply(spark: SparkSession, source: str, initial: Tables, out: str, en
                 .dropDuplicates(["request_id"]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = latest_version(spark, out, initial)
-        applied = apply_requests(state, batch)
-        version = posixpath.join(out, "versions", f"v={batch_id:012d}-{uuid.uuid4().hex[:8]}")
-        write_tables(applied.tables, version)
+        state = current_state(spark, initial, out, batch_id)
+        applied = apply_requests(state, batch, endpoints)
+        for table in TABLE_SCHEMAS:
+            before, after = getattr(state, table), getattr(applied.tables, table)
+            if after is before:
+                continue
+            delta = changed_rows(before, after, table)
+            delta.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(
+                posixpath.join(out, "deltas", table))
         applied.outcomes.write.mode("append").parquet(posixpath.join(out, "outcomes"))
-        spark.createDataFrame([(batch_id, version)], "batch_id bigint, path string").write.mode("append").parquet(
-            posixpath.join(out, "commits"))
 
     query = (requests.writeStream.foreachBatch(apply)
              .option("checkpointLocation", posixpath.join(out, "checkpoint"))

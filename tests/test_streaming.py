@@ -99,5 +99,26 @@ def test_stream_enqueue_equals_batch_in_one_batch(spark, sf001):
     stage(files, source)
     t = load_tables(spark, sf001)
     outcomes = apply.stream_apply(spark, str(source), t, str(work / "out"), ["enqueue"])
-    batch = ingest.enqueue(t, load_requests(spark, sf001, "enqueue")).applied.outcomes
-    assert rows(outcomes, "request_id", "outcome") == rows(batch, "request_id", "outcome")
+    result = ingest.enqueue(t, load_requests(spark, sf001, "enqueue")).applied
+    assert rows(outcomes, "request_id", "outcome") == rows(result.outcomes, "request_id", "outcome")
+    state = apply.current_state(spark, t, str(work / "out"))
+    for table in ("artists", "songs", "queue_items"):
+        cols = getattr(t, table).columns
+        assert rows(getattr(state, table), *cols) == rows(getattr(result.tables, table), *cols)
+
+
+def test_stream_enqueue_in_pieces_keeps_positions_and_ids_unique(spark, sf001):
+    work = Path(tempfile.mkdtemp(prefix="run-"))
+    files = split_files(Path(sf001), "api_requests", 3, work)
+    source, out = work / "landing", str(work / "out")
+    t = load_tables(spark, sf001)
+    stage(files[:2], source)
+    apply.stream_apply(spark, str(source), t, out, ["enqueue"], max_files_per_trigger=1)
+    stage(files[2:], source)
+    outcomes = apply.stream_apply(spark, str(source), t, out, ["enqueue"], max_files_per_trigger=1)
+    assert outcomes.count() == load_requests(spark, sf001, "enqueue").count()
+    items = apply.current_state(spark, t, out).queue_items
+    assert items.count() == items.select("queue_item_id").distinct().count()
+    assert items.count() == items.select("session_id", "position").distinct().count()
+    queued = outcomes.where("outcome = 'queued'").count()
+    assert items.count() == t.queue_items.count() + queued
