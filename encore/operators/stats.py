@@ -202,16 +202,16 @@ def song_skip_rate(t: Tables) -> DataFrame:
                     (F.col("skipped") / (F.col("played") + F.col("skipped"))).alias("skip_rate")))
 
 
-def _waits(t: Tables) -> DataFrame:
-    return (t.where("queue_items", F.col("queued_at").isNotNull() & F.col("started_at").isNotNull())
-            .select("session_id", seconds_between("queued_at", "started_at").alias("wait")))
-
-
 def queue_wait_times(t: Tables) -> DataFrame:
-    """Per session: items that started, mean and largest wait from queuing to start, in seconds."""
-    return (_waits(t).groupBy("session_id")
-            .agg(F.count(F.lit(1)).alias("started_items"), F.avg("wait").alias("avg_wait_seconds"),
-                 F.max("wait").alias("max_wait_seconds")))
+    """Per session: items that started, mean and largest wait from queuing to start, in seconds.
+
+    Waits are summed as whole microseconds (exact) and divided once at the end.
+    """
+    waits = (t.where("queue_items", F.col("queued_at").isNotNull() & F.col("started_at").isNotNull())
+             .select("session_id", (F.unix_micros("started_at") - F.unix_micros("queued_at")).alias("_us")))
+    return (waits.groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("started_items"), (F.avg("_us") / F.lit(1_000_000.0)).alias("avg_wait_seconds"),
+                 (F.max("_us") / F.lit(1_000_000.0)).alias("max_wait_seconds")))
 
 
 def playback_history(t: Tables) -> DataFrame:
