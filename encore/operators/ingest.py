@@ -12,7 +12,7 @@ same result as applying its requests one at a time in (ts, request_id) order:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +30,16 @@ REQUEST_ORDER = ["ts", "request_id"]
 
 @dataclass(frozen=True)
 class Applied:
-    """Result of applying a request batch: the new tables and one outcome row per request."""
+    """Result of applying a request batch.
+
+    ``tables`` is the complete new state (lazy); ``changes`` holds, per changed table, only the rows
+    the batch added or modified (whole rows, keyed by primary key), which is what a job writes: the
+    new version of a table is the stored table overlaid with these rows.
+    """
 
     tables: Tables
     outcomes: DataFrame
+    changes: dict = field(default_factory=dict)
 
 
 def _order() -> list[Column]:
@@ -84,7 +90,7 @@ def register_users(t: Tables, requests: DataFrame) -> Applied:
     outcomes = (classified.join(created.select("request_id", "user_id"), "request_id", "left")
                 .select("request_id", "outcome", "username", "user_id"))
     new_users = _conform(created.withColumn("created_at", F.col("ts")), USERS)
-    return Applied(t.with_(users=t.users.unionByName(new_users)), outcomes)
+    return Applied(t.with_(users=t.users.unionByName(new_users)), outcomes, {"users": new_users})
 
 
 # Login.
@@ -104,7 +110,8 @@ def record_logins(t: Tables, requests: DataFrame) -> Applied:
                                F.timestamp_add("DAY", F.lit(7), F.col("ts")).alias("expires_at"))
     outcomes = classified.join(recorded.drop("user_id"), "request_id", "left").select(
         "request_id", "outcome", "user_id", "login_id", "token_hash", "created_at", "expires_at")
-    return Applied(t.with_(logins=t.logins.unionByName(_conform(recorded, LOGINS))), outcomes)
+    new_logins = _conform(recorded, LOGINS)
+    return Applied(t.with_(logins=t.logins.unionByName(new_logins)), outcomes, {"logins": new_logins})
 
 
 # Sessions.
@@ -237,7 +244,7 @@ def create_sessions(t: Tables, requests: DataFrame, seed: str = "encore") -> App
         F.when(F.col("outcome") == "created", F.col("_final_name")).alias("session_name"))
     tables = t.with_(sessions=t.sessions.unionByName(new_sessions),
                      participants=t.participants.unionByName(hosts))
-    return Applied(tables, outcomes)
+    return Applied(tables, outcomes, {"sessions": new_sessions, "participants": hosts})
 
 
 # Enqueue.
@@ -351,7 +358,8 @@ def enqueue(t: Tables, requests: DataFrame) -> EnqueueResult:
         placed.select("request_id", "session_id", "song_id", "position", "queue_item_id"), "request_id", "left")
     tables = t.with_(artists=t.artists.unionByName(new_artists), songs=t.songs.unionByName(new_songs),
                      queue_items=t.queue_items.unionByName(new_items))
-    return EnqueueResult(Applied(tables, outcomes), artist_ids, song_ids)
+    changes = {"artists": new_artists, "songs": new_songs, "queue_items": new_items}
+    return EnqueueResult(Applied(tables, outcomes, changes), artist_ids, song_ids)
 
 
 # Votes.
@@ -381,7 +389,7 @@ def cast_votes(t: Tables, requests: DataFrame) -> Applied:
                          VOTES)
     outcomes = classified.join(voted.select("request_id", "vote_id"), "request_id", "left").select(
         "request_id", "outcome", "queue_item_id", "user_id", "vote_id")
-    return Applied(t.with_(votes=t.votes.unionByName(new_votes)), outcomes)
+    return Applied(t.with_(votes=t.votes.unionByName(new_votes)), outcomes, {"votes": new_votes})
 
 
 # Provider tokens.
@@ -412,7 +420,9 @@ def merge_provider_tokens(t: Tables, requests: DataFrame) -> Applied:
         F.coalesce(F.col("created_at"), F.col("_ts")).alias("created_at"),
         pick("updated_at", F.col("_ts")))
     outcomes = latest.select(F.col("_rid").alias("request_id"), "user_id")
-    return Applied(t.with_(provider_tokens=_conform(table, PROVIDER_TOKENS)), outcomes)
+    table = _conform(table, PROVIDER_TOKENS)
+    upserted = table.join(latest.select("user_id"), "user_id", "left_semi")
+    return Applied(t.with_(provider_tokens=table), outcomes, {"provider_tokens": upserted})
 
 
 # Session replacement.
@@ -469,4 +479,5 @@ def replace_sessions(t: Tables, rows: DataFrame) -> Applied:
     outcomes = classified.join(winners.select("request_id", "session_id"), "request_id", "left").select(
         "request_id", "outcome", F.col("_code").alias("session_code"), F.col("_owner").alias("owner_user_id"),
         "session_id")
-    return Applied(t.with_(users=t.users.unionByName(owners), sessions=sessions), outcomes)
+    # Replacing deletes sessions, so the sessions table is written whole; owners are appended.
+    return Applied(t.with_(users=t.users.unionByName(owners), sessions=sessions), outcomes, {"users": owners})

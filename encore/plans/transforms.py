@@ -17,36 +17,37 @@ from encore.functions.text import normalize_code
 from encore.operators import ingest, playback, quality
 from encore.plans.reports import SNAPSHOT_AS_OF
 from encore.session import new_run_dir
-from encore.sources.tables import load_requests, load_tables, materialize, read_table
+from encore.sources.tables import load_requests, load_tables, materialize, read_table, write_version
 
 
-def write_run(spark: SparkSession, job: str, result: DataFrame, tables: dict[str, DataFrame],
-              run: str | None = None) -> DataFrame:
-    """Write ``result`` and the given table versions under a new run folder; return result from disk."""
+def write_run(spark: SparkSession, job: str, result: DataFrame, changes: dict[str, DataFrame],
+              run: str | None = None, base: str | None = None, whole: dict[str, DataFrame] | None = None
+              ) -> DataFrame:
+    """Write ``result`` and a new table version (changed rows only, see ``write_version``) under a
+    new run folder; return the result read back from disk."""
     run = run or new_run_dir(spark, job)
     written = materialize(result, posixpath.join(run, "result"))
-    for name, df in tables.items():
-        df.write.parquet(posixpath.join(run, "tables", name))
+    if changes or whole:
+        write_version(spark, posixpath.join(run, "version"), base or "", changes, whole)
     return written
 
 
 def register_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ups applied to users; one outcome per request."""
     applied = ingest.register_users(load_tables(spark, data_dir), load_requests(spark, data_dir, "signup"))
-    return write_run(spark, "register_users", applied.outcomes, {"users": applied.tables.users})
+    return write_run(spark, "register_users", applied.outcomes, applied.changes, base=data_dir)
 
 
 def record_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins appended for resolvable login requests; one outcome per request."""
     applied = ingest.record_logins(load_tables(spark, data_dir), load_requests(spark, data_dir, "login"))
-    return write_run(spark, "record_logins", applied.outcomes, {"logins": applied.tables.logins})
+    return write_run(spark, "record_logins", applied.outcomes, applied.changes, base=data_dir)
 
 
 def create_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session creation requests applied; sessions and Host participants written."""
     applied = ingest.create_sessions(load_tables(spark, data_dir), load_requests(spark, data_dir, "create_session"))
-    return write_run(spark, "create_sessions", applied.outcomes,
-                     {"sessions": applied.tables.sessions, "participants": applied.tables.participants})
+    return write_run(spark, "create_sessions", applied.outcomes, applied.changes, base=data_dir)
 
 
 def assign_session_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,27 +67,26 @@ def _enqueue(spark: SparkSession, data_dir: str) -> ingest.EnqueueResult:
 def enqueue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enqueue requests applied; artists, songs and queue_items written as new versions."""
     result = _enqueue(spark, data_dir)
-    t = result.applied.tables
-    return write_run(spark, "enqueue", result.applied.outcomes,
-                     {"artists": t.artists, "songs": t.songs, "queue_items": t.queue_items})
+    return write_run(spark, "enqueue", result.applied.outcomes, result.applied.changes, base=data_dir)
 
 
 def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist resolution of every accepted enqueue request; artists written with added rows."""
     result = _enqueue(spark, data_dir)
-    return write_run(spark, "upsert_artists", result.artists, {"artists": result.applied.tables.artists})
+    return write_run(spark, "upsert_artists", result.artists, {"artists": result.applied.changes["artists"]},
+                     base=data_dir)
 
 
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Song resolution of every accepted enqueue request; songs written with added rows."""
     result = _enqueue(spark, data_dir)
-    return write_run(spark, "upsert_songs", result.songs, {"songs": result.applied.tables.songs})
+    return write_run(spark, "upsert_songs", result.songs, {"songs": result.applied.changes["songs"]}, base=data_dir)
 
 
 def cast_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote requests applied; votes written with the accepted votes appended."""
     applied = ingest.cast_votes(load_tables(spark, data_dir), load_requests(spark, data_dir, "vote"))
-    return write_run(spark, "cast_votes", applied.outcomes, {"votes": applied.tables.votes})
+    return write_run(spark, "cast_votes", applied.outcomes, applied.changes, base=data_dir)
 
 
 def merge_provider_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,44 +94,51 @@ def merge_provider_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     applied = ingest.merge_provider_tokens(load_tables(spark, data_dir),
                                            load_requests(spark, data_dir, "token_update"))
     run = new_run_dir(spark, "merge_provider_tokens")
-    table = materialize(applied.tables.provider_tokens, posixpath.join(run, "tables", "provider_tokens"))
-    return table
+    write_version(spark, posixpath.join(run, "version"), data_dir, applied.changes)
+    return materialize(applied.tables.provider_tokens, posixpath.join(run, "result"))
 
 
 def expire_playing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Playing items whose song ended before the snapshot time, marked Played."""
-    items, expired = playback.expire_playing(load_tables(spark, data_dir), SNAPSHOT_AS_OF)
-    return write_run(spark, "expire_playing", expired, {"queue_items": items})
+    t = load_tables(spark, data_dir)
+    _, expired = playback.expire_playing(t, SNAPSHOT_AS_OF)
+    return write_run(spark, "expire_playing", expired,
+                     {"queue_items": playback.expired_rows(t, SNAPSHOT_AS_OF)}, base=data_dir)
 
 
 def expire_playing_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host-sync expiry: a song ending exactly at the snapshot time also counts as played."""
-    items, expired = playback.expire_playing(load_tables(spark, data_dir), SNAPSHOT_AS_OF, inclusive=True)
-    return write_run(spark, "expire_playing_inclusive", expired, {"queue_items": items})
+    t = load_tables(spark, data_dir)
+    _, expired = playback.expire_playing(t, SNAPSHOT_AS_OF, inclusive=True)
+    return write_run(spark, "expire_playing_inclusive", expired,
+                     {"queue_items": playback.expired_rows(t, SNAPSHOT_AS_OF, inclusive=True)}, base=data_dir)
 
 
 def start_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """After expiry at the snapshot time, the next track started in every idle open session."""
-    items, started = playback.start_tracks(load_tables(spark, data_dir), SNAPSHOT_AS_OF)
-    return write_run(spark, "start_tracks", started, {"queue_items": items})
+    t = load_tables(spark, data_dir)
+    items, started = playback.start_tracks(t, SNAPSHOT_AS_OF)
+    changed = (items.join(started.select("queue_item_id"), "queue_item_id", "left_semi")
+               .unionByName(playback.expired_rows(t, SNAPSHOT_AS_OF)))
+    return write_run(spark, "start_tracks", started, {"queue_items": changed}, base=data_dir)
 
 
 def advance_playback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's first player tick applied; queue_items written with expiries and starts."""
     applied = playback.advance_playback(load_tables(spark, data_dir), load_requests(spark, data_dir, "tick"))
-    return write_run(spark, "advance_playback", applied.outcomes, {"queue_items": applied.tables.queue_items})
+    return write_run(spark, "advance_playback", applied.outcomes, applied.changes, base=data_dir)
 
 
 def sync_playback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's first host sync applied; queue_items written with expiries and starts."""
     applied = playback.sync_playback(load_tables(spark, data_dir), load_requests(spark, data_dir, "sync"))
-    return write_run(spark, "sync_playback", applied.outcomes, {"queue_items": applied.tables.queue_items})
+    return write_run(spark, "sync_playback", applied.outcomes, applied.changes, base=data_dir)
 
 
 def replay_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player tick of the log applied in order; the final queue state written."""
     applied = playback.replay_ticks(load_tables(spark, data_dir), load_requests(spark, data_dir, "tick"))
-    return write_run(spark, "replay_ticks", applied.outcomes, {"queue_items": applied.tables.queue_items})
+    return write_run(spark, "replay_ticks", applied.outcomes, applied.changes, base=data_dir)
 
 
 def clean_votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,3 +216,50 @@ def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a result as JSON records, keeping NULL fields as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
     return path
+
+
+# Table versions written as changes.
+
+def overlay(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """``stored`` with ``changes`` applied: a changed key's row replaces the stored one, new keys are added.
+
+    The stored side is only anti-joined on the (small) set of changed keys, which adaptive
+    execution broadcasts, so the stored table is not shuffled.
+    """
+    columns = stored.columns
+    return stored.join(changes.select(key), key, "left_anti").unionByName(changes.select(*columns))
+
+
+def write_version(spark: SparkSession, path: str, base: str, changes: dict[str, DataFrame],
+                  whole: dict[str, DataFrame] | None = None) -> str:
+    """Write a new version of the tables under ``path`` as changes against the snapshot at ``base``.
+
+    ``changes`` holds, per table, only rows that were added or modified (whole rows, keyed by
+    primary key); ``whole`` holds tables written in full (for example after deletions). A small
+    manifest records the base and how each table is stored; ``read_version`` puts them together.
+    """
+    whole = whole or {}
+    for name, df in changes.items():
+        df.write.parquet(posixpath.join(path, "changes", name))
+    for name, df in whole.items():
+        df.write.parquet(posixpath.join(path, "whole", name))
+    manifest = [(base, name, "changes") for name in changes] + [(base, name, "whole") for name in whole]
+    spark.createDataFrame(manifest, "base string, table_name string, stored_as string").coalesce(1).write.json(
+        posixpath.join(path, "manifest"))
+    return path
+
+
+def read_version(spark: SparkSession, path: str) -> Tables:
+    """The tables of a version written by ``write_version``."""
+    manifest = spark.read.schema("base string, table_name string, stored_as string").json(
+        posixpath.join(path, "manifest")).collect()
+    if not manifest:
+        raise ValueError(f"{path} holds no table version")
+    t = load_tables(spark, manifest[0]["base"])
+    replaced = {}
+    for row in manifest:
+        name = row["table_name"]
+        stored = read_table(spark, path, name, path=posixpath.join(path, row["stored_as"], name))
+        replaced[name] = (stored if row["stored_as"] == "whole"
+                          else overlay(getattr(t, name), stored, PRIMARY_KEYS[name]))
+    return t.with_(**replaced)

@@ -90,3 +90,29 @@ def test_bulk_load_defaults_ids_and_modes(spark):
     assert table.count() == 3 and all(r.vote_type == "up" and r.created_at == at(0) for r in report.collect())
     table, report = bulk_load(t, "votes", rows, at(0), atomic=True)
     assert table.count() == 1 and not any(r.loaded for r in report.collect())
+
+
+@pytest.mark.parametrize("job, table", [("cast_votes", "votes"), ("enqueue", "queue_items"),
+                                        ("replay_ticks", "queue_items"), ("merge_provider_tokens", "provider_tokens"),
+                                        ("register_users", "users"), ("start_tracks", "queue_items")])
+def test_written_versions_round_trip(spark, sf001, job, table):
+    from encore.operators import ingest, playback
+    from encore.plans.reports import SNAPSHOT_AS_OF
+    from encore.sources.tables import load_requests, load_tables, read_version
+
+    result = getattr(transforms, job)(spark, sf001)
+    run = result.inputFiles()[0].removeprefix("file:").split("/result/")[0]
+    version = read_version(spark, run + "/version")
+    t = load_tables(spark, sf001)
+    expected = {
+        "cast_votes": lambda: ingest.cast_votes(t, load_requests(spark, sf001, "vote")).tables,
+        "enqueue": lambda: ingest.enqueue(t, load_requests(spark, sf001, "enqueue")).applied.tables,
+        "replay_ticks": lambda: playback.replay_ticks(t, load_requests(spark, sf001, "tick")).tables,
+        "merge_provider_tokens": lambda: ingest.merge_provider_tokens(t, load_requests(spark, sf001, "token_update")).tables,
+        "register_users": lambda: ingest.register_users(t, load_requests(spark, sf001, "signup")).tables,
+        "start_tracks": lambda: t.with_(queue_items=playback.start_tracks(t, SNAPSHOT_AS_OF)[0]),
+    }[job]()
+    cols = getattr(t, table).columns
+    got = sorted(tuple(r) for r in getattr(version, table).select(*cols).collect())
+    want = sorted(tuple(r) for r in getattr(expected, table).select(*cols).collect())
+    assert got == want
