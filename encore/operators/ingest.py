@@ -86,7 +86,8 @@ def register_users(t: Tables, requests: DataFrame) -> Applied:
     outcome = _first_failing((blank_name, "username_required"), (blank_pw, "password_required"),
                              (~F.coalesce(F.col("_wins"), F.lit(False)), "username_taken"), otherwise="created")
     classified = flagged.withColumn("outcome", outcome)
-    created = new_ids(classified.where(F.col("outcome") == "created"), max_value(t.users, "user_id"), "user_id")
+    created = _checkpoint(new_ids(classified.where(F.col("outcome") == "created"), max_value(t.users, "user_id"),
+                                  "user_id"))
     outcomes = (classified.join(created.select("request_id", "user_id"), "request_id", "left")
                 .select("request_id", "outcome", "username", "user_id"))
     new_users = _conform(created.withColumn("created_at", F.col("ts")), USERS)
@@ -103,8 +104,8 @@ def record_logins(t: Tables, requests: DataFrame) -> Applied:
                .when(F.col("token").isNull() | (F.col("token") == ""), F.lit("token_required"))
                .otherwise(F.lit("recorded")))
     classified = req.withColumn("outcome", outcome)
-    recorded = new_ids(classified.where(F.col("outcome") == "recorded"), max_value(t.logins, "login_id"),
-                       "login_id")
+    recorded = _checkpoint(new_ids(classified.where(F.col("outcome") == "recorded"), max_value(t.logins, "login_id"),
+                                   "login_id"))
     recorded = recorded.select("request_id", "login_id", "user_id", F.sha2("token", 256).alias("token_hash"),
                                F.col("ts").alias("created_at"),
                                F.timestamp_add("DAY", F.lit(7), F.col("ts")).alias("expires_at"))
@@ -383,7 +384,8 @@ def cast_votes(t: Tables, requests: DataFrame) -> Applied:
                              (F.col("_votable").isNull(), "item_not_found"),
                              (~F.coalesce(F.col("_wins"), F.lit(False)), "already_voted"), otherwise="voted")
     classified = _checkpoint(req.withColumn("outcome", outcome))
-    voted = new_ids(classified.where(F.col("outcome") == "voted"), max_value(t.votes, "vote_id"), "vote_id")
+    voted = _checkpoint(new_ids(classified.where(F.col("outcome") == "voted"), max_value(t.votes, "vote_id"),
+                                "vote_id"))
     new_votes = _conform(voted.select("vote_id", "queue_item_id", "user_id", F.lit("up").alias("vote_type"),
                                       F.lit(1).cast("short").alias("vote_value"), F.col("ts").alias("created_at")),
                          VOTES)
