@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.board import enrich_queue, rank_order
 from encore.operators.sequencing import sequence
-from encore.sources.tables import Tables
+from encore.sources.tables import Tables, overlay, path_exists
 from encore.streaming.sources import batch_folder, read_stream, run_until_caught_up
 from encore.streaming.votes import current_tallies
 
@@ -28,23 +28,40 @@ def board_from_tallies(t: Tables, tallies: DataFrame) -> DataFrame:
 
 def stream_queue_board(spark: SparkSession, source: str, t: Tables, out: str, files: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Consume vote files; after each micro-batch append changed tallies and write the new board.
+    """Consume vote files; after each micro-batch re-rank only the sessions whose tallies changed.
 
-    The board of batch n is written to its own folder; the newest folder is the current board.
-    Items come from the fixed tables; repeated and late vote rows change nothing.
+    Changed tallies are appended (counts only grow, so the largest per item is current). The board
+    rows of the touched sessions are re-ranked from the current tallies and appended, tagged with
+    the batch id; the current board is, per item, its row from the latest batch, over the initial
+    board of the stored items. Items come from the fixed tables; repeated and late vote rows change
+    nothing, and a replayed batch appends the same rows again.
     """
     votes = read_stream(spark, source, "votes", files, max_files_per_trigger)
     counts = (votes.select("queue_item_id", "user_id").dropDuplicates(["queue_item_id", "user_id"])
               .groupBy("queue_item_id").agg(F.count(F.lit(1)).alias("vote_count")))
     tally_sink, board_sink = posixpath.join(out, "tallies"), posixpath.join(out, "board")
+    items = enrich_queue(t).select("queue_item_id", "session_id")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(batch_folder(tally_sink, batch_id))
-        board_from_tallies(t, current_tallies(spark, tally_sink)).write.mode("append").parquet(
-            batch_folder(board_sink, batch_id))
+        touched = batch.join(items, "queue_item_id").select("session_id").distinct()
+        board = board_from_tallies(t.with_(queue_items=t.queue_items.join(touched, "session_id", "left_semi")),
+                                   current_tallies(spark, tally_sink))
+        board.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(board_sink)
 
     query = (counts.writeStream.outputMode("update").foreachBatch(refresh)
              .option("checkpointLocation", posixpath.join(out, "checkpoint"))
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return board_from_tallies(t, current_tallies(spark, tally_sink))
+    return current_board(spark, t, board_sink)
+
+
+def current_board(spark: SparkSession, t: Tables, board_sink: str) -> DataFrame:
+    """The board as of the latest micro-batch: per item its newest re-ranked row, else its initial row."""
+    initial = board_from_tallies(t, spark.createDataFrame([], "queue_item_id bigint, vote_count bigint"))
+    if not path_exists(spark, board_sink):
+        return initial
+    columns = initial.columns
+    latest = (spark.read.parquet(board_sink).groupBy("queue_item_id")
+              .agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_row")).select("_row.*"))
+    return overlay(initial, latest, "queue_item_id")
