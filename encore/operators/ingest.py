@@ -365,13 +365,20 @@ def enqueue(t: Tables, requests: DataFrame) -> EnqueueResult:
 
 # Votes.
 
-def cast_votes(t: Tables, requests: DataFrame) -> Applied:
+def cast_votes(t: Tables, requests: DataFrame, queued_before_vote: bool = False) -> Applied:
     """Insert one up-vote per accepted request.
 
     Outcomes, first failing: not_logged_in, item_required, item_not_found (not votable),
-    already_voted (stored, or voted by an earlier request of the batch), voted.
+    already_voted (stored, or voted by an earlier request of the batch), voted. With
+    ``queued_before_vote`` an item only counts as existing from its queued_at on, which matters
+    when the tables already hold items enqueued later in the same log.
     """
-    votable = votable_requests(t, requests).select("request_id", F.lit(True).alias("_votable"))
+    votable = votable_requests(t, requests)
+    if queued_before_vote:
+        queued = t.queue_items.select("queue_item_id", "queued_at")
+        votable = (votable.join(requests.select("request_id", "ts"), "request_id").join(queued, "queue_item_id")
+                   .where(F.col("queued_at") <= F.col("ts")))
+    votable = votable.select("request_id", F.lit(True).alias("_votable"))
     stored = t.votes.select("queue_item_id", "user_id").distinct().withColumn("_stored", F.lit(True))
     req = (requests.select("request_id", "ts", "user_id", "queue_item_id")
            .join(votable, "request_id", "left")
