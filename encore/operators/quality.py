@@ -191,10 +191,10 @@ def _violations_of(t: Tables, table: str, candidate: DataFrame) -> DataFrame:
             return [fold_name(c).alias(c) if c == folded else F.col(c) for c in cols]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         existing = stored.select(*key_cols(stored)).where(present).distinct().withColumn("_stored", F.lit(True))
-        new = candidate.select("_row", *key_cols(candidate)).where(present)
-        firsts = new.groupBy(*cols).agg(F.min("_row").alias("_first"))
+        new = candidate.select("_row", "_ord", *key_cols(candidate)).where(present)
+        firsts = new.groupBy(*cols).agg(F.min("_ord").alias("_first"))
         clash = (new.join(existing, cols, "left").join(firsts, cols)
-                 .where(F.col("_stored").isNotNull() | (F.col("_row") != F.col("_first"))))
+                 .where(F.col("_stored").isNotNull() | (F.col("_ord") != F.col("_first"))))
         frames.append(clash.select("_row", F.lit(name).alias("constraint")))
     tables = dict(t.items())
     for tbl, column, parent, parent_column in FOREIGN_KEYS:
@@ -216,11 +216,14 @@ def bulk_load(t: Tables, table: str, rows: DataFrame, as_of, atomic: bool = True
     """
     from encore.operators.ingest import _checkpoint
     filled = apply_defaults(t, table, rows, as_of).withColumn("_row", F.monotonically_increasing_id())
-    filled = _checkpoint(filled)
+    # "Earlier" follows load_order when given, then the primary key, then the row's identity.
+    load_order = F.col("load_order") if "load_order" in rows.columns else F.lit(0)
+    filled = _checkpoint(filled.withColumn("_ord", F.struct(load_order.alias("o"), F.col(PRIMARY_KEYS[table]).alias("k"),
+                                                            F.col("_row").alias("r"))))
     first_bad = _violations_of(t, table, filled).groupBy("_row").agg(F.min("constraint").alias("constraint"))
     report = _checkpoint(filled.join(first_bad, "_row", "left"))
     rejected = report.where(F.col("constraint").isNotNull()).limit(1).count() > 0
     loaded = F.lit(False) if (atomic and rejected) else F.col("constraint").isNull()
     report = report.withColumn("loaded", loaded)
     appended = report.where("loaded").select(*TABLE_SCHEMAS[table].fieldNames())
-    return getattr(t, table).unionByName(appended), report.drop("_row")
+    return getattr(t, table).unionByName(appended), report.drop("_row", "_ord")
