@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
@@ -33,6 +33,8 @@ from encore.sources.tables import materialize
 COUNTERS = 1 << 20  # of the frequency sketch: 4 MB, whatever the corpus
 PART = 1 << 16
 FAN_IN = 64
+ID_BITS = 1 << 25  # of the filter that picks the texts to check: 4 MB
+BITMAP = 1 << 15  # bits in one bitmap of Spark's bitmap functions
 
 
 @dataclass(frozen=True)
@@ -168,28 +170,55 @@ def prefixes(documents: DataFrame, rule: Similarity, frequency: np.ndarray) -> D
 
 
 def may_be_similar(rule: Similarity, a: str, b: str) -> Column:
-    """Whether texts whose rows ``a`` and ``b`` share a shingle can still reach the similarity.
+    """Whether the shingle that rows ``a`` and ``b`` share can be the last of the matches asked for.
 
-    Of the first shared shingles, as many as are asked for leave enough of both sets behind them.
+    Then each text has as many shingles before it that others share too, and enough behind it to reach
+    the similarity. Similar texts have exactly one such last match, so no link is lost.
     """
     def of(side: str, name: str) -> Column:
         return F.col(f"{side}.{name}")
 
     rest = F.least(of(a, "n") - of(a, "place"), of(b, "n") - of(b, "place")) - 1
     sizes = 100 * F.least(of(a, "n"), of(b, "n")) >= rule.percent * F.greatest(of(a, "n"), of(b, "n"))
-    return sizes & (F.least(of(a, "matches"), of(b, "matches")) + rest >= rule.least_overlap(of(a, "n"), of(b, "n")))
+    asked = F.least(of(a, "matches"), of(b, "matches"))
+    return (sizes & (F.least(of(a, "earlier"), of(b, "earlier")) >= asked - 1)
+            & (asked + rest >= rule.least_overlap(of(a, "n"), of(b, "n"))))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """Bits that are set for every one of ``ids``; with more ids than bits it lets others pass too."""
+    bit = F.pmod("id", F.lit(ID_BITS)) + 1
+    rows = (ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    bits = np.zeros((ID_BITS // BITMAP, BITMAP // 8), dtype=np.uint8)
+    for row in rows:
+        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def sharing_enough(pairs: DataFrame, prefix: DataFrame) -> DataFrame:
+    """Those ``pairs`` (a, b) whose prefixes have as many shingles in common as the less strict text asks for."""
+    first = prefix.select(F.col("id").alias("a"), F.col("matches").alias("asked_a"), F.col("prefix").alias("prefix_a"))
+    second = prefix.select(F.col("id").alias("b"), F.col("matches").alias("asked_b"), F.col("prefix").alias("prefix_b"))
+    return (pairs.join(first, "a").join(second, "b")
+            .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("asked_a", "asked_b")).select("a", "b"))
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> DataFrame:
     """Those ``pairs`` (a, b) of doc_ids whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    spark = documents.sparkSession
+    wanted = spark.sparkContext.broadcast(id_filter(
+        pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for batch in chunks(batches):
-            yield pa.RecordBatch.from_pydict({
-                "id": batch.column("doc_id"),
-                "shingles": pa.array([shingles(t, rule.shingle, codes).tobytes() for t in texts(batch)], pa.binary())})
+        for batch in batches:
+            bit = batch.column("doc_id").to_numpy() % ID_BITS
+            batch = batch.filter(pa.array((wanted.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1))
+            for part in chunks([batch]):
+                yield pa.RecordBatch.from_pydict({
+                    "id": part.column("doc_id"),
+                    "shingles": pa.array([shingles(t, rule.shingle, codes).tobytes() for t in texts(part)], pa.binary())})
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,9 +229,9 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> D
                 keep.append(100 * common >= rule.percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = materialize(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-                        .mapInArrow(sets, "id long, shingles binary"),
-                        posixpath.join(new_run_dir(documents.sparkSession, "similar"), "sets"))
+    # The texts are read again, but only sets that a pair needs are written, and no text is shuffled.
+    found = materialize(documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+                        .mapInArrow(sets, "id long, shingles binary"), posixpath.join(new_run_dir(spark, "similar"), "sets"))
     first = found.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     second = found.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
@@ -213,7 +242,7 @@ def links_to_pivots(members: DataFrame, rule: Similarity) -> DataFrame:
 
     That is the text with the fewest rare shingles of its own before it, which is closest to the others.
     """
-    pivots = (members.groupBy("token").agg(F.min(F.struct("place", "id", "n", "matches")).alias("pivot"))
+    pivots = (members.groupBy("token").agg(F.min(F.struct("place", "id", "n", "matches", "earlier")).alias("pivot"))
               .select("token", "pivot.*"))
     return (members.alias("x").join(pivots.alias("y"), "token")
             .where((F.col("x.id") != F.col("y.id")) & may_be_similar(rule, "x", "y"))
@@ -221,7 +250,7 @@ def links_to_pivots(members: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def links_between(members: DataFrame, components: DataFrame, rule: Similarity) -> DataFrame:
-    """Candidates from different components that share as many prefix shingles as asked for.
+    """Candidates from different components.
 
     In each bucket the rows outside its largest component meet all others; those inside never meet
     each other. Rows that can't reach the bucket's shortest text are dropped before.
@@ -239,9 +268,7 @@ def links_between(members: DataFrame, components: DataFrame, rule: Similarity) -
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
     return (x.join(y, "token")
             .where((F.col("x.component") != F.col("y.component")) & once & may_be_similar(rule, "x", "y"))
-            .groupBy(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"))
-            .where("shared >= asked").select("a", "b"))
+            .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
 
 
 def similar_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -263,11 +290,14 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity()) -> Dat
                          posixpath.join(run, "prefixes"))
     entries = prefix.select("id", "n", "matches", F.posexplode("prefix").alias("place", "token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1").select("token")
-    members = materialize(entries.join(shared, "token"), posixpath.join(run, "members"))
+    in_text = Window.partitionBy("id").orderBy("place")
+    members = materialize(entries.join(shared, "token").withColumn("earlier", F.row_number().over(in_text) - 1),
+                          posixpath.join(run, "members"))
 
-    near = materialize(similar_pairs(links_to_pivots(members, rule), documents, rule), posixpath.join(run, "near"))
+    pivots = materialize(sharing_enough(links_to_pivots(members, rule), prefix), posixpath.join(run, "pivots"))
+    near = materialize(similar_pairs(pivots, documents, rule), posixpath.join(run, "near"))
     components = connected_components(near)
-    candidates = materialize(links_between(members, components, rule), posixpath.join(run, "candidates"))
+    candidates = materialize(sharing_enough(links_between(members, components, rule), prefix), posixpath.join(run, "candidates"))
     further = materialize(similar_pairs(candidates, documents, rule), posixpath.join(run, "further"))
     if not further.isEmpty():
         stars = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
