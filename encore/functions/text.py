@@ -52,4 +52,4 @@ def sanitize_code(c: Column | str) -> Column:
 
 def is_code(c: Column | str) -> Column:
     """True when the text is exactly five ASCII capitals."""
-    return col_(c).rlike("^[A-Z]{5}$")
+    return col_(c).rlike(r"\A[A-Z]{5}\z")

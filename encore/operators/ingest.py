@@ -345,12 +345,12 @@ def enqueue(t: Tables, requests: DataFrame) -> EnqueueResult:
     artist_ids = _checkpoint(artist_ids)
     song_ids, new_songs = upsert_songs(t, queued, artist_ids)
     song_ids = _checkpoint(song_ids)
-    top = t.queue_items.groupBy("session_id").agg(F.max("position").alias("_top"))
+    top = t.stored("queue_items").groupBy("session_id").agg(F.max("position").alias("_top"))
     placed = sequence(queued.select("request_id", "ts", "session_id", "user_id"), ["session_id"], _order(),
                       [minute_bucket("ts")], out="_n")
     placed = (placed.join(top, "session_id", "left")
               .withColumn("position", (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_n")).cast("int")))
-    placed = new_ids(placed, max_value(t.queue_items, "queue_item_id"), "queue_item_id")
+    placed = new_ids(placed, max_value(t.stored("queue_items"), "queue_item_id"), "queue_item_id")
     placed = _checkpoint(placed.join(song_ids.select("request_id", "song_id"), "request_id"))
     new_items = _conform(placed.select("queue_item_id", "session_id", "song_id",
                                        F.col("user_id").alias("added_by_user_id"), "position",
@@ -379,7 +379,9 @@ def cast_votes(t: Tables, requests: DataFrame, queued_before_vote: bool = False)
         votable = (votable.join(requests.select("request_id", "ts"), "request_id").join(queued, "queue_item_id")
                    .where(F.col("queued_at") <= F.col("ts")))
     votable = votable.select("request_id", F.lit(True).alias("_votable"))
-    stored = t.votes.select("queue_item_id", "user_id").distinct().withColumn("_stored", F.lit(True))
+    asked = requests.select("queue_item_id").distinct()
+    stored = (t.stored("votes").select("queue_item_id", "user_id").join(asked, "queue_item_id", "left_semi").distinct()
+              .withColumn("_stored", F.lit(True)))
     req = (requests.select("request_id", "ts", "user_id", "queue_item_id")
            .join(votable, "request_id", "left")
            .join(stored, ["queue_item_id", "user_id"], "left"))
@@ -391,7 +393,7 @@ def cast_votes(t: Tables, requests: DataFrame, queued_before_vote: bool = False)
                              (F.col("_votable").isNull(), "item_not_found"),
                              (~F.coalesce(F.col("_wins"), F.lit(False)), "already_voted"), otherwise="voted")
     classified = _checkpoint(req.withColumn("outcome", outcome))
-    voted = _checkpoint(new_ids(classified.where(F.col("outcome") == "voted"), max_value(t.votes, "vote_id"),
+    voted = _checkpoint(new_ids(classified.where(F.col("outcome") == "voted"), max_value(t.stored("votes"), "vote_id"),
                                 "vote_id"))
     new_votes = _conform(voted.select("vote_id", "queue_item_id", "user_id", F.lit("up").alias("vote_type"),
                                       F.lit(1).cast("short").alias("vote_value"), F.col("ts").alias("created_at")),

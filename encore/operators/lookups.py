@@ -20,7 +20,7 @@ def _as_datetime(value: date | datetime | str | None, end_of_range: bool = False
     if value is None or value == "":
         return None
     if isinstance(value, str):
-        value = date.fromisoformat(value[:10])
+        value = datetime.fromisoformat(value)  # refuses text that is no date, or more than one
     if isinstance(value, datetime):
         value = value.date()
     start = datetime(value.year, value.month, value.day)
@@ -126,7 +126,7 @@ def resolve_logins(t: Tables, requests: DataFrame) -> DataFrame:
 def votable_requests(t: Tables, requests: DataFrame) -> DataFrame:
     """Vote requests whose item is Queued or Playing in the named, open session."""
     sessions = open_sessions(t).select(F.col("session_code").alias("_code"), "session_id")
-    items = (t.queue_items.where(F.col("status").isin(VOTABLE_ITEM_STATUSES))
+    items = (t.where("queue_items", F.col("status").isin(VOTABLE_ITEM_STATUSES))
              .select("queue_item_id", "session_id"))
     req = (requests.where(F.col("queue_item_id").isNotNull())
            .select("request_id", "queue_item_id", code_key("session_code").alias("_key")))

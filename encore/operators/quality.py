@@ -33,8 +33,7 @@ def check_required(t: Tables) -> DataFrame:
         rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED[name]]
         rules += [F.when(F.length(c) > limit, F.lit(f"length:{c}")) for c, limit in LENGTH_LIMITS[name].items()]
         broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
-        frames.append(df.distinct()
-                      .select(F.lit(name).alias("table_name"), F.explode(broken).alias("constraint_name"),
+        frames.append(df.select(F.lit(name).alias("table_name"), F.explode(broken).alias("constraint_name"),
                               _row_key(name).alias("row_key")))
     return _union(frames).distinct()
 
@@ -66,7 +65,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     tables = dict(t.items())
     frames = []
     for table, column, parent, parent_column in FOREIGN_KEYS:
-        child = tables[table].distinct().where(F.col(column).isNotNull()).select(
+        child = tables[table].where(F.col(column).isNotNull()).select(
             _row_key(table).alias("row_key"), F.col(column).alias("missing_value"))
         keys = tables[parent].select(F.col(parent_column).alias("missing_value"))
         frames.append(child.join(keys, "missing_value", "left_anti")
@@ -76,9 +75,9 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     return _union(frames)
 
 
-def check_domains(t: Tables) -> DataFrame:
-    """The seven value checks; only a check that is FALSE is a violation (NULL passes)."""
-    checks = [
+def domain_checks() -> list[tuple[str, str, F.Column]]:
+    """Table, constraint name and condition of each value check."""
+    return [
         ("songs", "ck_songs_duration", F.col("duration_seconds") > 0),
         ("sessions", "ck_sessions_status", F.col("status").isin(SESSION_STATUSES)),
         ("sessions", "ck_sessions_code", is_code("session_code")),
@@ -87,13 +86,17 @@ def check_domains(t: Tables) -> DataFrame:
         ("participants", "ck_participants_end", F.col("left_at") >= F.col("joined_at")),
         ("queue_items", "ck_queue_items_end", F.col("ended_at") >= F.col("started_at")),
     ]
+
+
+def check_domains(t: Tables) -> DataFrame:
+    """The seven value checks; only a check that is FALSE is a violation (NULL passes)."""
+    checks = domain_checks()
     tables = dict(t.items())
     frames = []
     for table in dict.fromkeys(c[0] for c in checks):
         rules = [F.when(~cond, F.lit(name)) for tbl, name, cond in checks if tbl == table]
         broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
-        frames.append(tables[table].distinct()
-                      .select(F.lit(table).alias("table_name"), F.explode(broken).alias("constraint_name"),
+        frames.append(tables[table].select(F.lit(table).alias("table_name"), F.explode(broken).alias("constraint_name"),
                               _row_key(table).alias("row_key")))
     return _union(frames).distinct()
 
@@ -169,16 +172,7 @@ def _violations_of(t: Tables, table: str, candidate: DataFrame) -> DataFrame:
     frames = []
     rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED[table]]
     rules += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in LENGTH_LIMITS[table].items()]
-    domains = {
-        "songs": [("ck_songs_duration", F.col("duration_seconds") > 0)],
-        "sessions": [("ck_sessions_status", F.col("status").isin(SESSION_STATUSES)),
-                     ("ck_sessions_code", is_code("session_code")),
-                     ("ck_sessions_end", F.col("ended_at") >= F.col("started_at"))],
-        "participants": [("ck_participants_role", F.col("role").isin(ROLES)),
-                         ("ck_participants_end", F.col("left_at") >= F.col("joined_at"))],
-        "queue_items": [("ck_queue_items_end", F.col("ended_at") >= F.col("started_at"))],
-    }
-    rules += [F.when(~cond, F.lit(name)) for name, cond in domains.get(table, [])]
+    rules += [F.when(~cond, F.lit(name)) for tbl, name, cond in domain_checks() if tbl == table]
     broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
     frames.append(candidate.select("_row", F.explode(broken).alias("constraint")))
 

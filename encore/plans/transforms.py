@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import normalize_code
-from encore.operators import ingest, playback, quality
+from encore.operators import imports, ingest, playback, quality
 from encore.plans.reports import SNAPSHOT_AS_OF
 from encore.session import new_run_dir
-from encore.sources.tables import load_requests, load_tables, materialize, read_table, write_version
+from encore.sources.schemas import TABLE_SCHEMAS
+from encore.sources.tables import load_requests, load_tables, materialize, replace_folder, read_table, write_version
 
 
 def write_run(spark: SparkSession, job: str, result: DataFrame, changes: dict[str, DataFrame],
@@ -153,17 +154,23 @@ def clean_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_votes_atomic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """All-or-nothing load of the votes extract into ``target`` (a new folder by default)."""
+    """All-or-nothing load of the votes extract into ``target`` (a new folder by default).
+
+    Nothing is written if a row is rejected. Otherwise the votes are written to a new folder, which then takes
+    the target's place; what stood there before is kept beside it.
+    """
     t = load_tables(spark, data_dir, distinct=False)
     run = new_run_dir(spark, "load_votes_atomic")
     target = target or posixpath.join(run, "tables", "votes")
-    classified = materialize(quality.classify_votes(t.votes, t), posixpath.join(run, "classified"))
+    classified = quality.classify_votes(t.votes, t)
     counts = classified.agg(F.count(F.lit(1)).alias("rows_distinct"),
                             F.count(F.when(F.col("outcome") != "loaded", 1)).alias("rows_rejected")).first()
     rows_in = t.votes.count()
     accepted = counts["rows_rejected"] == 0
     if accepted:
-        classified.drop("outcome").write.mode("overwrite").parquet(target)
+        loaded = posixpath.join(posixpath.dirname(target), f"{posixpath.basename(run)}-votes")
+        classified.drop("outcome").write.parquet(loaded)
+        replace_folder(spark, loaded, target)
     summary = spark.createDataFrame(
         [(rows_in, counts["rows_distinct"], counts["rows_rejected"], accepted,
           counts["rows_distinct"] if accepted else 0)],
@@ -206,14 +213,34 @@ def load_snapshot(spark: SparkSession, data_dir: str, out: str | None = None, ov
 
     ``out`` defaults to a new folder; an existing snapshot there is kept unless ``overwrite``.
     """
-    from encore.sources.schemas import TABLE_SCHEMAS
-    from encore.sources.tables import read_table
+    from encore.sources.tables import read_table, stored_form
     out = out or new_run_dir(spark, "load_snapshot")
     mode = "overwrite" if overwrite else "ignore"
     rows = []
     for name in TABLE_SCHEMAS:
         raw = read_table(spark, data_dir, name)
-        raw.distinct().write.mode(mode).parquet(posixpath.join(out, name))
+        stored_form(raw.distinct()).write.mode(mode).parquet(posixpath.join(out, name))
         kept = spark.read.parquet(posixpath.join(out, name)).count()
         rows.append((name, raw.count(), kept))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint")
+
+
+def bulk_load(spark: SparkSession, data_dir: str, atomic: bool = False) -> DataFrame:
+    """Prepared rows added to their tables, with an outcome for each.
+
+    Loaded rows are written as a new version of their tables and rejected ones, with their outcome, as
+    ``rejected``. With ``atomic`` a table gets its rows only if all of them are accepted.
+    """
+    t = load_tables(spark, data_dir)
+    run = new_run_dir(spark, "bulk_load")
+    rows = spark.read.parquet(posixpath.join(data_dir, "import_rows.parquet"))
+    imported = {name: materialize(imports.import_table(t, rows, name, SNAPSHOT_AS_OF), posixpath.join(run, "checked", name))
+                for name in TABLE_SCHEMAS}
+    report = materialize(imports.import_report(rows, imported), posixpath.join(run, "result"))
+    accepted = report.where(F.col("batch_ok") if atomic else F.col("outcome") == "loaded").select("import_id")
+    changes = {name: df.join(accepted, "import_id", "left_semi").drop("import_id", "outcome")
+               for name, df in imported.items()}
+    write_version(spark, posixpath.join(run, "version"), data_dir, changes)
+    (rows.join(report.where("outcome <> 'loaded'").select("import_id", "outcome"), "import_id")
+     .write.parquet(posixpath.join(run, "rejected")))
+    return report

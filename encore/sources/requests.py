@@ -53,6 +53,6 @@ def ingest_request_log(raw: DataFrame, out: str) -> DataFrame:
     write_by_endpoint(kept, posixpath.join(out, "requests"))
     quarantined.write.parquet(posixpath.join(out, "quarantine"))
     spark = raw.sparkSession
-    written_kept = spark.read.parquet(posixpath.join(out, "requests"))
+    written_kept = spark.read.schema(kept.schema).parquet(posixpath.join(out, "requests"))
     written_bad = spark.read.schema(quarantined.schema).parquet(posixpath.join(out, "quarantine"))
     return request_summary(read_counts(raw), written_kept, written_bad)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.session import ensure_session
@@ -56,7 +57,8 @@ def read_table(spark: SparkSession, root: str, name: str, *, path: str | None =
     path = path or _resolve(spark, root, name)
     stamp = (path, _modified(spark, path))
     if stamp not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, wanted, path)
+        # Merging reads the footers of all part files in a job and refuses parts whose types differ.
+        check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, wanted, path)
         _CHECKED.add(stamp)
     return spark.read.schema(wanted).parquet(path)
 
@@ -68,6 +70,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def replace_folder(spark: SparkSession, new: str, target: str) -> None:
+    """Rename ``new`` to ``target``. A folder that stood there is renamed too, with ``-before-`` and new's name."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(new).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        if not files.rename(path(target), path(f"{target}-before-{posixpath.basename(new)}")):
+            raise OSError(f"could not move {target} aside")
+    if not files.rename(path(new), path(target)):
+        raise OSError(f"could not rename {new} to {target}")
+
+
 def _modified(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -125,6 +138,11 @@ class Tables:
             return distinct_rows(raw().where(condition), name)
         return getattr(self, name).where(condition)
 
+    def stored(self, name: str) -> DataFrame:
+        """Rows of table ``name`` as stored, exact repeats included: enough for a maximum or a lookup."""
+        raw = object.__getattribute__(self, "_raw").get(name)
+        return raw() if raw is not None else getattr(self, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         frames = object.__getattribute__(self, "_frames")
         if name not in frames:
@@ -183,6 +201,12 @@ def load_requests(spark: SparkSession, root: str, endpoint: str | None = None) -
     return df.dropDuplicates(["request_id"])
 
 
+def stored_form(df: DataFrame) -> DataFrame:
+    """Times as the extracts hold them: without a zone."""
+    return df.select(*[F.col(f.name).cast("timestamp_ntz").alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
 def write_tables(t: Tables, path: str, mode: str = "errorifexists") -> str:
     """Write every table of the bundle to ``<path>/<table>``.
 
@@ -190,7 +214,7 @@ def write_tables(t: Tables, path: str, mode: str = "errorifexists") -> str:
     replaces it. Never overwrite a folder the bundle is being read from: write a new one.
     """
     for name, df in t.items():
-        df.write.mode(mode).parquet(posixpath.join(path, name))
+        stored_form(df).write.mode(mode).parquet(posixpath.join(path, name))
     return path
 
 

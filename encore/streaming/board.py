@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from encore.operators.board import enrich_queue, rank_order
 from encore.operators.sequencing import sequence
-from encore.sources.tables import Tables, overlay, path_exists
+from encore.sources.tables import Tables, path_exists
 from encore.streaming.sources import batch_folder, read_stream, run_until_caught_up
 from encore.streaming.votes import current_tallies
 
@@ -42,6 +42,11 @@ def stream_queue_board(spark: SparkSession, source: str, t: Tables, out: str, fi
     tally_sink, board_sink = posixpath.join(out, "tallies"), posixpath.join(out, "board")
     items = enrich_queue(t).select("queue_item_id", "session_id")
 
+    # The table on disk is complete from the start: every item's row without votes, as batch -1.
+    if not path_exists(spark, posixpath.join(board_sink, "_SUCCESS")):
+        (board_from_tallies(t, spark.createDataFrame([], "queue_item_id bigint, vote_count bigint"))
+         .withColumn("_batch", F.lit(-1).cast("long")).write.mode("append").parquet(board_sink))
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(batch_folder(tally_sink, batch_id))
         touched = batch.join(items, "queue_item_id").select("session_id").distinct()
@@ -53,15 +58,12 @@ def stream_queue_board(spark: SparkSession, source: str, t: Tables, out: str, fi
              .option("checkpointLocation", posixpath.join(out, "checkpoint"))
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return current_board(spark, t, board_sink)
+    return current_board(spark, board_sink)
 
 
-def current_board(spark: SparkSession, t: Tables, board_sink: str) -> DataFrame:
-    """The board as of the latest micro-batch: per item its newest re-ranked row, else its initial row."""
-    initial = board_from_tallies(t, spark.createDataFrame([], "queue_item_id bigint, vote_count bigint"))
-    if not path_exists(spark, board_sink):
-        return initial
-    columns = initial.columns
-    latest = (spark.read.parquet(board_sink).groupBy("queue_item_id")
-              .agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_row")).select("_row.*"))
-    return overlay(initial, latest, "queue_item_id")
+def current_board(spark: SparkSession, board_sink: str) -> DataFrame:
+    """The board as of the latest micro-batch: the newest row of each item."""
+    rows = spark.read.parquet(board_sink)
+    columns = [c for c in rows.columns if c != "_batch"]
+    return (rows.groupBy("queue_item_id").agg(F.max_by(F.struct(*columns), F.col("_batch")).alias("_row"))
+            .select("_row.*"))
