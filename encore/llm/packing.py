@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from encore.llm.tokens import TextEncoder
+from encore.llm.tokens import text_encoder
 from encore.llm.words import chunks, texts
 
 PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -26,24 +26,34 @@ PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, sequence_id long, offs
 def near_equal_windows(lengths: list[int], n_windows: int) -> list[list[int]]:
     """Deal items to ``n_windows`` lists with near-equal totals, by multiway differencing.
 
-    A partial partition holds its windows in descending order of their totals. Merging adds the
-    largest window of one to the smallest of the other, so opposing imbalances cancel out.
+    A partial partition holds the totals of its windows in descending order. Merging adds the largest
+    window of one to the smallest of the other, so opposing imbalances cancel out. The merges are
+    noted and followed back at the end, to find the window that each item came to.
     """
-    empty = np.zeros(n_windows - 1, dtype=np.int64)
-    heap = []
-    for i, length in enumerate(lengths):
-        sums = np.concatenate([[length], empty])
-        heap.append((-length, i, sums, [[i]] + [[] for _ in range(n_windows - 1)]))
+    first = np.zeros((len(lengths), n_windows), dtype=np.int64)
+    first[:, 0] = lengths
+    heap = [(-length, i, sums) for i, (length, sums) in enumerate(zip(lengths, first))]
     heapq.heapify(heap)
+    merges = []
     while len(heap) > 1:
-        _, order, sums_a, windows_a = heapq.heappop(heap)
-        _, _, sums_b, windows_b = heapq.heappop(heap)
+        _, a, sums_a = heapq.heappop(heap)
+        _, b, sums_b = heapq.heappop(heap)
         sums = sums_a + sums_b[::-1]
-        windows = [a + b if b else a for a, b in zip(windows_a, reversed(windows_b))]
         by_sum = np.argsort(-sums, kind="stable")
         sums = sums[by_sum]
-        heapq.heappush(heap, (int(sums[-1] - sums[0]), order, sums, [windows[k] for k in by_sum.tolist()]))
-    return heap[0][3] if heap else [[] for _ in range(n_windows)]
+        heapq.heappush(heap, (int(sums[-1] - sums[0]), len(lengths) + len(merges), sums))
+        merges.append((a, b, by_sum))
+    # For each partial partition, where its windows end up.
+    places = {len(lengths) + len(merges) - 1: np.arange(n_windows)}
+    for i in reversed(range(len(merges))):
+        a, b, by_sum = merges[i]
+        merged = np.empty_like(by_sum)
+        merged[by_sum] = places.pop(len(lengths) + i)
+        places[a], places[b] = merged, merged[::-1]
+    windows: list[list[int]] = [[] for _ in range(n_windows)]
+    for i in range(len(lengths)):
+        windows[places[i][0]].append(i)
+    return windows
 
 
 def windows_within(lengths: list[int], capacity: int) -> list[list[int]]:
@@ -70,7 +80,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         end = encoder.pack([end_id])
         half = max(1, capacity // 2)
         # Sequence ids are distinct between tasks: the partition in the upper bits, a counter below.

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.llm.tokens import TextEncoder, vocabulary_size
+from encore.llm.tokens import text_encoder, vocabulary_size
 from encore.llm.words import chunks, texts
 
 SHARD_SCHEMA = "shard long, file string, width int, n_docs long, n_tokens long"
@@ -50,7 +50,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = open_store(path)
         store.create_dir(folder, recursive=True)
-        encoder = TextEncoder(tokenizer, f"<u{width}")
+        encoder = text_encoder(tokenizer, f"<u{width}")
         end = encoder.pack([end_id])
         name, doc_ids, lengths = uuid.uuid4().hex, [], []
         first = None

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 IRREGULAR_BLANKS = re.compile(r"[ \n][ \n]|[^\S \n]")
-# A plain word with an optional leading space, then closing punctuation. Tokenizers split between
-# the two; these letters are in composed form, so normalization leaves them alone.
-PLAIN = re.compile("( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A plain word behind at most one blank, then closing punctuation. Tokenizers split in front of the
+# punctuation and behind a line break; these letters are in composed form, so normalization leaves them
+# alone. An apostrophe may belong to the word's ending and is no such punctuation.
+PLAIN = re.compile(r"([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def byte_letters() -> dict[int, str]:
@@ -30,14 +33,46 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in kept} | {b: chr(256 + i) for i, b in enumerate(moved)}
 
 
+class WordIds:
+    """The ids that ``find`` gives for words, remembered for about ``size`` words.
+
+    Two generations keep the words in use: when the recent one is full it becomes the older one, from
+    which words that occur again return.
+    """
+
+    def __init__(self, find: Callable[[str], bytes], size: int) -> None:
+        self.find = find
+        self.half = size // 2
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def of(self, word: str) -> bytes:
+        ids = self.recent.get(word)
+        if ids is None:
+            ids = self.older.get(word)
+            if ids is None:
+                ids = self.find(word)
+            if len(word) <= 64:
+                if len(self.recent) >= self.half:
+                    self.older, self.recent = self.recent, {}
+                self.recent[word] = ids
+        return ids
+
+    def of_all(self, words: list[str]) -> list[bytes]:
+        found = [*map(self.recent.get, words)]
+        if None in found:
+            found = [self.of(w) if f is None else f for w, f in zip(words, found)]
+        return found
+
+
 class TextEncoder:
     """Encodes texts to ids, packed as little-endian unsigned integers of ``dtype``.
 
     ``lower_case`` and ``drops_blanks`` say how the tokenizer treats capitals and white space; both are
-    read from its own output. At most ``max_cached`` words are remembered.
+    read from its own output. At most about ``max_cached`` words are remembered.
     """
 
-    def __init__(self, path: str, dtype: str = "<u4", max_cached: int = 300_000) -> None:
+    def __init__(self, path: str, dtype: str = "<u4", max_cached: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker a core
         from tokenizers import Tokenizer
 
@@ -45,12 +80,11 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.dtype = np.dtype(dtype)
-        self.max_cached = max_cached
         self.letters = byte_letters()
         self.drops_blanks = not self.whole(" ")
         self.lower_case = self.whole("A") == self.whole("a")
-        self.cache: dict[str, bytes] = {}
-        self.after_blank: dict[str, bytes] = {}  # by what follows a space, or a line break and what follows it
+        self.pieces = WordIds(self.piece, max_cached if self.drops_blanks else max_cached // 5)
+        self.after_blank = WordIds(self.following, max_cached * 4 // 5)
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -64,8 +98,10 @@ class TextEncoder:
         if not m:
             return self.pack(self.whole(text))
         blank, word, marks = m.groups()
+        if blank == "\n":
+            return self.pieces.of(blank) + self.pieces.of(word + marks)
         if marks:
-            return self.cached(blank + word) + self.cached(marks)
+            return (self.after_blank if blank else self.pieces).of(word) + self.pieces.of(marks)
         if self.lower_case:
             word = word.lower()
         if not self.drops_blanks:
@@ -73,42 +109,25 @@ class TextEncoder:
         mapped = word.encode().decode("latin-1").translate(self.letters)
         return self.pack([t.id for t in self.model.tokenize(mapped)])
 
-    def cached(self, text: str) -> bytes:
-        ids = self.cache.get(text)
-        if ids is None:
-            ids = self.remember(self.cache, text, self.piece(text))
-        return ids
-
-    def remember(self, cache: dict[str, bytes], key: str, ids: bytes) -> bytes:
-        if len(key) <= 64:
-            if len(cache) >= self.max_cached:
-                cache.clear()
-            cache[key] = ids
-        return ids
+    def following(self, text: str) -> bytes:
+        """Ids of a piece after a single blank: a line break that it begins with, or else a space."""
+        return self.piece(text if text.startswith("\n") else " " + text)
 
     def encode(self, text: str) -> bytes:
         if self.drops_blanks:
-            pieces = text.replace("\n", " ").split(" ")
-            found = [*map(self.cache.get, pieces)]
-            if None in found:
-                found = [self.cached(p) if f is None else f for p, f in zip(pieces, found)]
+            found = self.pieces.of_all(text.replace("\n", " ").split(" "))
         elif IRREGULAR_BLANKS.search(text):
-            found = [self.cached(p) for p in CUT.split(text)]
+            found = self.pieces.of_all(CUT.split(text))
         else:
             first, *pieces = text.replace("\n", " \n").split(" ")
-            found = [*map(self.after_blank.get, pieces)]
-            if None in found:
-                found = [self.following(p) if f is None else f for p, f in zip(pieces, found)]
-            found.insert(0, self.cached(first))
+            found = [self.pieces.of(first), *self.after_blank.of_all(pieces)]
         return b"".join(found)
 
-    def following(self, piece: str) -> bytes:
-        """Ids of a piece after a single blank: a line break that it begins with, or else a space."""
-        ids = self.after_blank.get(piece)
-        if ids is None:
-            ids = self.piece(piece if piece.startswith("\n") else " " + piece)
-            self.remember(self.after_blank, piece, ids)
-        return ids
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str, dtype: str = "<u4") -> TextEncoder:
+    """The encoder of this Python process, so that a worker's later tasks find the words of earlier ones."""
+    return TextEncoder(path, dtype)
 
 
 def vocabulary_size(path: str) -> int:
