@@ -7,6 +7,7 @@ song before songs, votes per item before items), so the joins carry tallies, not
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -261,3 +262,24 @@ def session_top_songs(t: Tables, k: int = 3) -> DataFrame:
     w = Window.partitionBy("session_id").orderBy(F.col("votes").desc(), F.col("song_id").asc())
     return (per_song.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("session_id", "rank", "song_id", "song_name", "votes"))
+
+
+def user_retention(t: Tables) -> DataFrame:
+    """Weekly cohorts of users by their first activity, and how many were active in each later week.
+
+    Users are active when they create or join a session, add a song or vote. Each user's weeks are gathered
+    in one set, so the activities are shuffled once and in partly aggregated form.
+    """
+    activities = [("sessions", "created_by_user_id", "created_at"), ("participants", "user_id", "joined_at"),
+                  ("queue_items", "added_by_user_id", "queued_at"), ("votes", "user_id", "created_at")]
+    active = reduce(DataFrame.unionByName, [
+        t.stored(name).select(F.col(user).alias("user_id"), F.date_trunc("week", at).cast("date").alias("week"))
+        for name, user, at in activities])
+    weeks = (active.where("user_id IS NOT NULL AND week IS NOT NULL").groupBy("user_id")
+             .agg(F.collect_set("week").alias("weeks")))
+    counts = (weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", "week").agg(F.count("*").alias("active_users")))
+    sizes = counts.where("week = cohort_week").select("cohort_week", F.col("active_users").alias("cohort_size"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "cohort_size",
+        "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention"))

@@ -16,7 +16,7 @@ from encore.functions.clock import format_clock, format_elapsed, seconds_between
 from encore.functions.numbers import coerce_duration as coerce_duration_expr
 from encore.functions.text import normalize_code as normalize_code_expr
 from encore.functions.text import sanitize_code as sanitize_code_expr
-from encore.operators import approx, board, lookups, stats
+from encore.operators import approx, board, catalog, lookups, stats
 from encore.session import new_run_dir
 from encore.sources.tables import export_json, load_requests, load_tables, materialize
 
@@ -117,6 +117,16 @@ def session_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.session_top_songs(load_tables(spark, data_dir), 3)
 
 
+def related_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song, the ten songs most often queued in the same sessions, to suggest what to add next."""
+    return catalog.related_songs(load_tables(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cohorts: how many of the users first active in a week came back in each later week."""
+    return stats.user_retention(load_tables(spark, data_dir))
+
+
 def approx_session_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_session_voters(load_tables(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import normalize_code
-from encore.operators import imports, ingest, playback, quality
+from encore.operators import catalog, imports, ingest, playback, quality
 from encore.plans.reports import SNAPSHOT_AS_OF
 from encore.session import new_run_dir
 from encore.sources.schemas import TABLE_SCHEMAS
@@ -84,6 +84,13 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, "upsert_songs", result.songs, {"songs": result.applied.changes["songs"]}, base=data_dir)
 
 
+def merge_duplicate_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists stored twice merged into one; artists written without the others, songs with their new artist."""
+    result = catalog.merge_duplicate_artists(load_tables(spark, data_dir))
+    return write_run(spark, "merge_duplicate_artists", result.merged, {"songs": result.songs}, base=data_dir,
+                     whole={"artists": result.artists})
+
+
 def cast_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote requests applied; votes written with the accepted votes appended."""
     applied = ingest.cast_votes(load_tables(spark, data_dir), load_requests(spark, data_dir, "vote"))

@@ -27,6 +27,9 @@ QUERIES = {
     "duplicate_artist_names": reports.duplicate_artist_names,
     "login_activity": reports.login_activity,
     "session_top_songs": reports.session_top_songs,
+    "related_songs": reports.related_songs,
+    "user_retention": reports.user_retention,
+    "merge_duplicate_artists": transforms.merge_duplicate_artists,
     "enrich_queue": reports.enrich_queue,
     "ranked_queue": reports.ranked_queue,
     "split_queue": reports.split_queue,
