@@ -81,6 +81,7 @@ class TextEncoder:
         self.model = self.tokenizer.model
         self.dtype = np.dtype(dtype)
         self.letters = byte_letters()
+        self.space = self.letters[ord(" ")]
         self.drops_blanks = not self.whole(" ")
         self.lower_case = self.whole("A") == self.whole("a")
         self.pieces = WordIds(self.piece, max_cached if self.drops_blanks else max_cached // 5)
@@ -102,15 +103,22 @@ class TextEncoder:
             return self.pieces.of(blank) + self.pieces.of(word + marks)
         if marks:
             return (self.after_blank if blank else self.pieces).of(word) + self.pieces.of(marks)
+        return self.word(blank, word)
+
+    def word(self, blank: str, letters: str) -> bytes:
+        """Ids of a plain word behind a space or nothing."""
         if self.lower_case:
-            word = word.lower()
-        if not self.drops_blanks:
-            word = blank + word
-        mapped = word.encode().decode("latin-1").translate(self.letters)
-        return self.pack([t.id for t in self.model.tokenize(mapped)])
+            letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.letters)
+        if blank and not self.drops_blanks:
+            letters = self.space + letters
+        return self.pack([t.id for t in self.model.tokenize(letters)])
 
     def following(self, text: str) -> bytes:
         """Ids of a piece after a single blank: a line break that it begins with, or else a space."""
+        if text.isascii() and text.isalpha():
+            return self.word(" ", text)
         return self.piece(text if text.startswith("\n") else " " + text)
 
     def encode(self, text: str) -> bytes:
