@@ -1,7 +1,8 @@
 """Approximate distinct counts and percentiles, cheap enough to refresh over all sessions at once.
 
 HyperLogLog sketches and quantile summaries merge map-side, so state per group stays small no
-matter how many rows a session or artist has.
+matter how many rows a session or artist has. Repeated rows don't change a distinct count, so these
+reports read the rows as stored.
 """
 
 from __future__ import annotations
@@ -25,18 +26,19 @@ def _distinct_estimate(column: str):
 
 def approx_session_voters(t: Tables) -> DataFrame:
     """Per session with votes on existing items: estimated distinct voters."""
-    votes = t.votes.select("queue_item_id", "user_id").join(
-        t.queue_items.select("queue_item_id", "session_id"), "queue_item_id")
+    votes = t.stored("votes").select("queue_item_id", "user_id").join(
+        t.stored("queue_items").select("queue_item_id", "session_id"), "queue_item_id")
     return (votes.groupBy("session_id")
             .agg(_distinct_estimate("user_id").alias("voters")))
 
 
 def approx_artist_listeners(t: Tables) -> DataFrame:
     """Per artist with queued songs: estimated distinct users who queued them."""
-    per_song = (t.queue_items.groupBy("song_id", "added_by_user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_song = (t.stored("queue_items").groupBy("song_id")
+                .agg(F.hll_sketch_agg("added_by_user_id", HLL_LG_K).alias("users"))
                 .join(t.songs.select("song_id", "artist_id"), "song_id"))
     return (per_song.groupBy("artist_id")
-            .agg(_distinct_estimate("added_by_user_id").alias("listeners")))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).cast("double").alias("listeners")))
 
 
 def approx_wait_percentiles(t: Tables) -> DataFrame:
