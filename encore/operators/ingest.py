@@ -13,6 +13,7 @@ same result as applying its requests one at a time in (ts, request_id) order:
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from encore.functions.numbers import coerce_duration
 from encore.functions.text import blank_to_null, code_key, fold_name, is_code, normalize_code, strip_space
 from encore.operators.lookups import lookup_users, open_sessions, votable_requests
 from encore.operators.sequencing import first_in_order, max_value, minute_bucket, sequence, time_bucket
-from encore.sources.schemas import (ARTISTS, LOGINS, PARTICIPANTS, PROVIDER_TOKENS, QUEUE_ITEMS, SESSIONS, SONGS,
-                                    USERS, VOTES)
+from encore.sources.schemas import (ARTISTS, FOREIGN_KEYS, LOGINS, PARTICIPANTS, PRIMARY_KEYS, PROVIDER_TOKENS,
+                                    QUEUE_ITEMS, SESSIONS, SONGS, TABLE_SCHEMAS, USERS, VOTES)
 from encore.sources.tables import Tables
 
 REQUEST_ORDER = ["ts", "request_id"]
@@ -56,6 +57,30 @@ def new_ids(df: DataFrame, start_after: int, out: str, partition: list[str] | No
     return numbered.withColumn(out, (F.lit(start_after) + F.col("_seq")).cast("long")).drop("_seq")
 
 
+def highest_ids(t: Tables, requests: DataFrame) -> dict[str, int]:
+    """Per table, the highest id that any table or request holds, as a key or as a reference.
+
+    Ids above it are new to everyone: no reference that leads nowhere today can lead to a row made later.
+    """
+    held = {name: [(name, key)] for name, key in PRIMARY_KEYS.items() if name in TABLE_SCHEMAS}
+    for name, column, parent, _ in FOREIGN_KEYS:
+        held[name].append((parent, column))
+
+    def highest(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+        found = [F.struct(F.lit(parent).alias("name"), F.max(column).alias("id")) for parent, column in columns]
+        return df.agg(F.array(*found).alias("found")).select(F.inline("found"))
+
+    every = reduce(DataFrame.unionByName, [
+        highest(requests, [("users", "user_id"), ("queue_items", "queue_item_id")]),
+        *[highest(t.stored(name), columns) for name, columns in held.items()]])
+    return {row["name"]: row["id"] or 0 for row in every.groupBy("name").agg(F.max("id").alias("id")).collect()}
+
+
+def last_id(t: Tables, name: str, ids: dict[str, int] | None) -> int:
+    """The id after which new rows of a table are numbered: the highest stored one unless ``ids`` gives it."""
+    return ids[name] if ids else max_value(t.stored(name), PRIMARY_KEYS[name])
+
+
 def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in df.columns
                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -71,7 +96,7 @@ def _first_failing(*checks: tuple[Column, str], otherwise: Column | str) -> Colu
 
 # Sign-up.
 
-def register_users(t: Tables, requests: DataFrame) -> Applied:
+def register_users(t: Tables, requests: DataFrame, ids: dict[str, int] | None = None) -> Applied:
     """Create accounts; outcomes username_required, password_required, username_taken, created."""
     req = requests.select("request_id", "ts", strip_space("username").alias("username"),
                           strip_space("password_hash").alias("password_hash"))
@@ -86,7 +111,7 @@ def register_users(t: Tables, requests: DataFrame) -> Applied:
     outcome = _first_failing((blank_name, "username_required"), (blank_pw, "password_required"),
                              (~F.coalesce(F.col("_wins"), F.lit(False)), "username_taken"), otherwise="created")
     classified = flagged.withColumn("outcome", outcome)
-    created = _checkpoint(new_ids(classified.where(F.col("outcome") == "created"), max_value(t.users, "user_id"),
+    created = _checkpoint(new_ids(classified.where(F.col("outcome") == "created"), last_id(t, "users", ids),
                                   "user_id"))
     outcomes = (classified.join(created.select("request_id", "user_id"), "request_id", "left")
                 .select("request_id", "outcome", "username", "user_id"))
@@ -96,7 +121,7 @@ def register_users(t: Tables, requests: DataFrame) -> Applied:
 
 # Login.
 
-def record_logins(t: Tables, requests: DataFrame) -> Applied:
+def record_logins(t: Tables, requests: DataFrame, ids: dict[str, int] | None = None) -> Applied:
     """Append a login (token SHA-256, 7-day expiry) per login request whose username resolves."""
     looked = lookup_users(t, requests).select("request_id", F.col("outcome").alias("_lookup"), "user_id")
     req = requests.select("request_id", "ts", "token").join(looked, "request_id")
@@ -104,7 +129,7 @@ def record_logins(t: Tables, requests: DataFrame) -> Applied:
                .when(F.col("token").isNull() | (F.col("token") == ""), F.lit("token_required"))
                .otherwise(F.lit("recorded")))
     classified = req.withColumn("outcome", outcome)
-    recorded = _checkpoint(new_ids(classified.where(F.col("outcome") == "recorded"), max_value(t.logins, "login_id"),
+    recorded = _checkpoint(new_ids(classified.where(F.col("outcome") == "recorded"), last_id(t, "logins", ids),
                                    "login_id"))
     recorded = recorded.select("request_id", "login_id", "user_id", F.sha2("token", 256).alias("token_hash"),
                                F.col("ts").alias("created_at"),
@@ -196,9 +221,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return materialize(df, new_run_dir(df.sparkSession, "stage"))
 
 
-def create_sessions(t: Tables, requests: DataFrame, seed: str = "encore") -> Applied:
+def create_sessions(t: Tables, requests: DataFrame, seed: str = "encore", ids: dict[str, int] | None = None,
+                    named_codes: DataFrame | None = None) -> Applied:
     """Create Active sessions and their Host rows.
 
+    Generated codes are none that these requests name, nor any of ``named_codes`` (column ``code``).
+
     Outcomes: not_logged_in, bad_code, code_in_use, code_exhausted, created.
     """
     users = t.users.select(F.col("user_id").alias("_uid"), F.col("username").alias("_username"))
@@ -217,6 +245,8 @@ def create_sessions(t: Tables, requests: DataFrame, seed: str = "encore") -> App
 
     wanting = req.where(~logged_out & ~has_code).select("request_id", "ts")
     named = requests.where(F.col("session_code").isNotNull()).select(normalize_code("session_code").alias("code"))
+    if named_codes is not None:
+        named = named.unionByName(named_codes)
     assigned = assign_session_codes(t, wanting, seed, named).select(
         "request_id", F.col("session_code").alias("_assigned"))
     req = req.join(assigned, "request_id", "left")
@@ -230,8 +260,8 @@ def create_sessions(t: Tables, requests: DataFrame, seed: str = "encore") -> App
                   .withColumn("_final_name", F.coalesce(name, F.concat(F.col("_username"), F.lit("'s Jam")))))
     classified = _checkpoint(classified)
     created = classified.where(F.col("outcome") == "created")
-    created = new_ids(created, max_value(t.sessions, "session_id"), "session_id")
-    created = new_ids(created, max_value(t.participants, "participant_id"), "participant_id")
+    created = new_ids(created, last_id(t, "sessions", ids), "session_id")
+    created = new_ids(created, last_id(t, "participants", ids), "participant_id")
     created = _checkpoint(created)
     new_sessions = _conform(created.select(
         "session_id", F.col("_final_code").alias("session_code"), F.col("_final_name").alias("session_name"),
@@ -286,7 +316,8 @@ def reduce_or(conds: list[Column]) -> Column:
     return out
 
 
-def upsert_artists(t: Tables, queued: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_artists(t: Tables, queued: DataFrame, ids: dict[str, int] | None = None
+                   ) -> tuple[DataFrame, DataFrame]:
     """Resolve each queued request's artist name; add names not stored yet.
 
     Names match ignoring case and trailing spaces; the lowest matching artist_id wins. The first
@@ -299,7 +330,7 @@ def upsert_artists(t: Tables, queued: DataFrame) -> tuple[DataFrame, DataFrame]:
     req = req.join(stored, "_folded", "left")
     unseen = req.where(F.col("_stored_artist").isNull())
     adders = first_in_order(unseen, ["_folded"], REQUEST_ORDER, "request_id", "created").where("created")
-    adders = new_ids(adders, max_value(t.artists, "artist_id"), "_new_artist")
+    adders = new_ids(adders, last_id(t, "artists", ids), "_new_artist")
     new_by_name = adders.select("_folded", "_new_artist")
     resolved = (req.join(new_by_name, "_folded", "left")
                 .join(adders.select("request_id", "created"), "request_id", "left")
@@ -310,7 +341,8 @@ def upsert_artists(t: Tables, queued: DataFrame) -> tuple[DataFrame, DataFrame]:
     return resolved, new_rows
 
 
-def upsert_songs(t: Tables, queued: DataFrame, artist_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_songs(t: Tables, queued: DataFrame, artist_ids: DataFrame, ids: dict[str, int] | None = None
+                 ) -> tuple[DataFrame, DataFrame]:
     """Resolve each queued request's track to a song id; add unseen tracks, never update stored ones.
 
     Returns (resolution rows: request_id, song_id, created; new song rows).
@@ -318,7 +350,7 @@ def upsert_songs(t: Tables, queued: DataFrame, artist_ids: DataFrame) -> tuple[D
     req = queued.join(artist_ids.select("request_id", "artist_id"), "request_id")
     unseen = req.where(F.col("_stored_song").isNull())
     adders = first_in_order(unseen, ["track_id"], REQUEST_ORDER, "request_id", "created").where("created")
-    adders = new_ids(adders, max_value(t.songs, "song_id"), "_new_song")
+    adders = new_ids(adders, last_id(t, "songs", ids), "_new_song")
     resolved = (req.join(adders.select("track_id", "_new_song"), "track_id", "left")
                 .join(adders.select("request_id", "created"), "request_id", "left")
                 .select("request_id", F.coalesce("_stored_song", "_new_song").alias("song_id"),
@@ -337,20 +369,20 @@ class EnqueueResult:
     songs: DataFrame
 
 
-def enqueue(t: Tables, requests: DataFrame) -> EnqueueResult:
+def enqueue(t: Tables, requests: DataFrame, ids: dict[str, int] | None = None) -> EnqueueResult:
     """Append Queued items at each session's next positions, creating missing artists and songs."""
     classified = _checkpoint(classify_enqueues(t, requests))
     queued = classified.where(F.col("outcome") == "queued")
-    artist_ids, new_artists = upsert_artists(t, queued)
+    artist_ids, new_artists = upsert_artists(t, queued, ids)
     artist_ids = _checkpoint(artist_ids)
-    song_ids, new_songs = upsert_songs(t, queued, artist_ids)
+    song_ids, new_songs = upsert_songs(t, queued, artist_ids, ids)
     song_ids = _checkpoint(song_ids)
     top = t.stored("queue_items").groupBy("session_id").agg(F.max("position").alias("_top"))
     placed = sequence(queued.select("request_id", "ts", "session_id", "user_id"), ["session_id"], _order(),
                       [minute_bucket("ts")], out="_n")
     placed = (placed.join(top, "session_id", "left")
               .withColumn("position", (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_n")).cast("int")))
-    placed = new_ids(placed, max_value(t.stored("queue_items"), "queue_item_id"), "queue_item_id")
+    placed = new_ids(placed, last_id(t, "queue_items", ids), "queue_item_id")
     placed = _checkpoint(placed.join(song_ids.select("request_id", "song_id"), "request_id"))
     new_items = _conform(placed.select("queue_item_id", "session_id", "song_id",
                                        F.col("user_id").alias("added_by_user_id"), "position",
@@ -365,20 +397,13 @@ def enqueue(t: Tables, requests: DataFrame) -> EnqueueResult:
 
 # Votes.
 
-def cast_votes(t: Tables, requests: DataFrame, queued_before_vote: bool = False) -> Applied:
+def cast_votes(t: Tables, requests: DataFrame, ids: dict[str, int] | None = None) -> Applied:
     """Insert one up-vote per accepted request.
 
     Outcomes, first failing: not_logged_in, item_required, item_not_found (not votable),
-    already_voted (stored, or voted by an earlier request of the batch), voted. With
-    ``queued_before_vote`` an item only counts as existing from its queued_at on, which matters
-    when the tables already hold items enqueued later in the same log.
+    already_voted (stored, or voted by an earlier request of the batch), voted.
     """
-    votable = votable_requests(t, requests)
-    if queued_before_vote:
-        queued = t.queue_items.select("queue_item_id", "queued_at")
-        votable = (votable.join(requests.select("request_id", "ts"), "request_id").join(queued, "queue_item_id")
-                   .where(F.col("queued_at") <= F.col("ts")))
-    votable = votable.select("request_id", F.lit(True).alias("_votable"))
+    votable = votable_requests(t, requests).select("request_id", F.lit(True).alias("_votable"))
     asked = requests.select("queue_item_id").distinct()
     stored = (t.stored("votes").select("queue_item_id", "user_id").join(asked, "queue_item_id", "left_semi").distinct()
               .withColumn("_stored", F.lit(True)))
@@ -393,7 +418,7 @@ def cast_votes(t: Tables, requests: DataFrame, queued_before_vote: bool = False)
                              (F.col("_votable").isNull(), "item_not_found"),
                              (~F.coalesce(F.col("_wins"), F.lit(False)), "already_voted"), otherwise="voted")
     classified = _checkpoint(req.withColumn("outcome", outcome))
-    voted = _checkpoint(new_ids(classified.where(F.col("outcome") == "voted"), max_value(t.stored("votes"), "vote_id"),
+    voted = _checkpoint(new_ids(classified.where(F.col("outcome") == "voted"), last_id(t, "votes", ids),
                                 "vote_id"))
     new_votes = _conform(voted.select("vote_id", "queue_item_id", "user_id", F.lit("up").alias("vote_type"),
                                       F.lit(1).cast("short").alias("vote_value"), F.col("ts").alias("created_at")),

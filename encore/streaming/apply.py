@@ -11,7 +11,6 @@ which the overlay absorbs, so every request is applied exactly once and nothing
 from __future__ import annotations
 
 import posixpath
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,21 +46,11 @@ def current_state(spark: SparkSession, base: Tables, out: str, before_batch: int
     return base.with_(**changes) if changes else base
 
 
-def changed_rows(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
-    """Rows of ``after`` that are new or differ from ``before`` (compared by primary key, NULL-safe)."""
-    key = PRIMARY_KEYS[table]
-    columns = TABLE_SCHEMAS[table].fieldNames()
-    old = before.select(*[F.col(c).alias(f"_old_{c}") for c in columns])
-    joined = after.join(old, F.col(key) == F.col(f"_old_{key}"), "left")
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in columns])
-    return joined.where(F.col(f"_old_{key}").isNull() | ~same).select(*columns)
-
-
 def outcomes_so_far(spark: SparkSession, out: str) -> DataFrame:
     """Outcome of every request applied so far (one row per request_id)."""
     path = posixpath.join(out, "outcomes")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "request_id bigint, endpoint string, outcome string")
+        return spark.createDataFrame([], "request_id bigint, endpoint string, outcome string, position int")
     return spark.read.parquet(path).dropDuplicates(["request_id"])
 
 
@@ -76,12 +65,8 @@ def stream_apply(spark: SparkSession, source: str, initial: Tables, out: str, en
     def apply(batch: DataFrame, batch_id: int) -> None:
         state = current_state(spark, initial, out, batch_id)
         applied = apply_requests(state, batch, endpoints)
-        for table in TABLE_SCHEMAS:
-            before, after = getattr(state, table), getattr(applied.tables, table)
-            if after is before:
-                continue
-            delta = changed_rows(before, after, table)
-            delta.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(
+        for table, changes in applied.changes.items():
+            changes.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(
                 posixpath.join(out, "deltas", table))
         applied.outcomes.write.mode("append").parquet(posixpath.join(out, "outcomes"))
 

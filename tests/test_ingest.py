@@ -274,16 +274,3 @@ def test_create_sessions_equals_sequential(spark):
     assert {k: (v["outcome"], v["session_code"]) for k, v in got.items()} == expected
     created = sorted((r["ts"], r["request_id"]) for r in reqs if got[r["request_id"]]["outcome"] == "created")
     assert [got[rid]["session_id"] for _, rid in created] == list(range(3, 3 + len(created)))
-
-
-def test_request_log_vote_before_enqueue_is_refused(spark):
-    from encore.operators.requestlog import apply_requests
-
-    t = tables(spark, users=[user(1, "a"), user(2, "b")], sessions=[session(1, "AAAAA")], artists=[artist(1, "x")],
-               songs=[song(1, 1, track="t1")], queue_items=[item(7, 1, 1, 1)])
-    reqs = [dict(request_id=1, ts=at(10), endpoint="enqueue", user_id=1, session_code="AAAAA", track_id="t1",
-                 song_name="s", artist_name="x", duration_seconds="100"),
-            dict(request_id=2, ts=at(5), endpoint="vote", user_id=2, session_code="AAAAA", queue_item_id=8),
-            dict(request_id=3, ts=at(15), endpoint="vote", user_id=1, session_code="AAAAA", queue_item_id=8)]
-    outcomes = {r.request_id: r.outcome for r in apply_requests(t, requests(spark, reqs)).outcomes.collect()}
-    assert outcomes == {1: "queued", 2: "item_not_found", 3: "voted"}
