@@ -99,7 +99,8 @@ def test_stream_enqueue_equals_batch_in_one_batch(spark, sf001):
     stage(files, source)
     t = load_tables(spark, sf001)
     outcomes = apply.stream_apply(spark, str(source), t, str(work / "out"), ["enqueue"])
-    result = ingest.enqueue(t, load_requests(spark, sf001, "enqueue")).applied
+    log = load_requests(spark, sf001, "enqueue")
+    result = ingest.enqueue(t, log, ingest.highest_ids(t, log)).applied  # stored votes name items that don't exist
     assert rows(outcomes, "request_id", "outcome") == rows(result.outcomes, "request_id", "outcome")
     state = apply.current_state(spark, t, str(work / "out"))
     for table in ("artists", "songs", "queue_items"):
