@@ -124,11 +124,8 @@ def expire_playing_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """After expiry at the snapshot time, the next track started in every idle open session."""
-    t = load_tables(spark, data_dir)
-    items, started = playback.start_tracks(t, SNAPSHOT_AS_OF)
-    changed = (items.join(started.select("queue_item_id"), "queue_item_id", "left_semi")
-               .unionByName(playback.expired_rows(t, SNAPSHOT_AS_OF)))
-    return write_run(spark, "start_tracks", started, {"queue_items": changed}, base=data_dir)
+    applied = playback.start_tracks(load_tables(spark, data_dir), SNAPSHOT_AS_OF)
+    return write_run(spark, "start_tracks", applied.outcomes, applied.changes, base=data_dir)
 
 
 def advance_playback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def test_written_versions_round_trip(spark, sf001, job, table):
         "replay_ticks": lambda: playback.replay_ticks(t, load_requests(spark, sf001, "tick")).tables,
         "merge_provider_tokens": lambda: ingest.merge_provider_tokens(t, load_requests(spark, sf001, "token_update")).tables,
         "register_users": lambda: ingest.register_users(t, load_requests(spark, sf001, "signup")).tables,
-        "start_tracks": lambda: t.with_(queue_items=playback.start_tracks(t, SNAPSHOT_AS_OF)[0]),
+        "start_tracks": lambda: playback.start_tracks(t, SNAPSHOT_AS_OF).tables,
     }[job]()
     cols = getattr(t, table).columns
     got = sorted(tuple(r) for r in getattr(version, table).select(*cols).collect())
