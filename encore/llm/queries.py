@@ -13,15 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.chats import render_chats
+from encore.llm.clusters import cluster_vectors
 from encore.llm.mixing import mix_report
 from encore.llm.nearest import top_matches
 from encore.llm.packing import pack_documents
+from encore.llm.pieces import decode_pieces, encode_pieces
 from encore.llm.private_data import find_private_data
 from encore.llm.quality_model import learn_quality, score_quality
 from encore.llm.repetition import measure_repetition
 from encore.llm.secret_scan import BASE_RULES, scan_secrets
 from encore.llm.similar import Similarity, similar_groups
 from encore.llm.tokenfile import read_token_files, write_token_files
+from encore.llm.turn_trie import conversation_trie
 from encore.session import new_run_dir
 
 
@@ -112,3 +115,25 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix takes in which sources weigh 3, 1, 2, 3, 1, 2, ..."""
     return mix_report(table(spark, data_dir, "documents"))
+
+
+def turn_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix trie of conversations rebuilt from shared first turns, with what sharing them saves."""
+    return conversation_trie(table(spark, data_dir, "conversations"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, with a checksum of the cluster's centroid."""
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return (cluster_vectors(table(spark, data_dir, "embeddings"))
+            .withColumn("centroid_sha256", F.sha2(components.cast("binary"), 256)).drop("centroid"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to sentence pieces and decoded again: the number of ids, and checksums of both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(table(spark, data_dir, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
