@@ -135,6 +135,8 @@ def drawn_blocks(documents: DataFrame, sources: list[dict], plan: MixPlan) -> Da
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counted = (drawn.unionByName(last).withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
                .withColumn("n", F.least("n", dues - F.col("first"))).where("n > 0"))
+    # The counts are a small table that would stay in one task, but the slots they stand for grow with the corpus.
+    counted = counted.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "source_no")
     return counted.mapInArrow(fill, "shard long, source_no long, block long")
 
 

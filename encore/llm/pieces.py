@@ -11,13 +11,12 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from encore.llm.words import chunks, texts
+from encore.llm.words import chunks, kept_for_stage, texts
 
 BLANK, MARK = 0x20, "\u2581"  # a blank, and what stands for it in the vocabulary
 PIECES = "doc_id long, ids array<int>, starts array<long>, ends array<long>"
@@ -136,10 +135,9 @@ class PieceEncoder:
         return ids, borders[:-1], borders[1:]
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
-    """The encoder of this Python process."""
-    return PieceEncoder(path)
+    """The encoder of this Python process, kept for further tasks of the stage."""
+    return kept_for_stage((path,), lambda: PieceEncoder(path))
 
 
 def encode_pieces(documents: DataFrame, model: str) -> DataFrame:

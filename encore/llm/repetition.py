@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from encore.llm.words import BLANKS, chunks, texts, words
+from encore.llm.words import BLANKS, chunks, texts, words_of
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -38,20 +38,18 @@ class RepetitionLimits:
     max_symbols: int = 10
 
 
-def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Order of all suffixes, and the ranks of their first 1, 2, 4, ... items.
+def suffix_order(codes: np.ndarray) -> np.ndarray:
+    """The places of ``codes`` in the order of the suffixes that start there.
 
-    Only suffixes that are still tied are sorted again in each step.
+    Suffixes are ranked by their first 1, 2, 4, ... items. Only those still tied are sorted again in each step.
     """
     n = len(codes)
     order = np.argsort(codes, kind="stable")
     ranks = np.empty(n + 1, dtype=np.int64)
     ranks[n] = -1
     changes = np.concatenate([[True], codes[order[1:]] != codes[order[:-1]]])
-    starts = np.maximum.accumulate(np.where(changes, np.arange(n), 0))
-    ranks[order] = starts
-    levels, step = [ranks], 1
-    tied = np.flatnonzero(~changes | np.append(~changes[1:], False))  # places in the order
+    ranks[order] = np.maximum.accumulate(np.where(changes, np.arange(n), 0))
+    tied, step = np.flatnonzero(~changes | np.append(~changes[1:], False)), 1  # places in the order
     while len(tied):
         at = order[tied]
         after = ranks[np.minimum(at + step, n)]
@@ -60,33 +58,45 @@ def suffix_order(codes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         order[tied] = at
         group = ranks[at]
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (after[1:] != after[:-1])])
-        ranks = ranks.copy()
         ranks[at] = np.maximum.accumulate(np.where(new, tied, 0))
-        levels.append(ranks)
         tied = tied[~new | np.append(~new[1:], False)]
         step *= 2
-    return order, levels
+    return order
+
+
+def common_prefixes(codes: np.ndarray, a: np.ndarray, b: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """How many items the suffixes at ``a`` and ``b`` have in common, each pair of different places."""
+    n, closed = len(codes), np.append(codes, -1)
+    common, left = np.zeros(len(a), dtype=np.int64), np.arange(len(a))
+    while len(left):
+        width = max(1, at_once // len(left))
+        x, y = ((side[left] + common[left])[:, None] + np.arange(width) for side in (a, b))
+        same = closed[np.minimum(x, n)] == closed[np.minimum(y, n)]
+        run = np.where(same.all(axis=1), width, same.argmin(axis=1))
+        common[left] += run
+        left = left[run == width]
+    return common
 
 
 def longest_repeats(codes: np.ndarray) -> np.ndarray:
-    """For each place the length of the longest run of items from there that also begins elsewhere."""
+    """For each place the length of the longest run of items from there that also begins elsewhere.
+
+    Neighbours in the suffix order share the longest prefixes. Where the items before two neighbours are equal
+    too, their common prefix is one shorter than at the place before, so only the others are compared.
+    """
     n = len(codes)
     if n < 2:
         return np.zeros(n, dtype=np.int64)
-    order, levels = suffix_order(codes)
-    common = np.zeros(n + 1, dtype=np.int64)  # between each suffix and the one before it in the order
-    pairs = np.arange(1, n)
-    a, b = order[:-1].copy(), order[1:].copy()
-    first = levels[0]
-    alike = first[a] == first[b]
-    pairs, a, b = pairs[alike], a[alike], b[alike]
-    for k in range(len(levels) - 1, -1, -1):
-        same = (a < n) & (b < n) & (levels[k][np.minimum(a, n)] == levels[k][np.minimum(b, n)])
-        length = same.astype(np.int64) << k
-        common[pairs] += length
-        a, b = a + length, b + length
-    repeats = np.empty(n, dtype=np.int64)
-    repeats[order] = np.maximum(common[:-1], common[1:])
+    order, places = suffix_order(codes), np.arange(n)
+    before = np.full(n, -1)
+    before[order[1:]] = order[:-1]
+    continued = (before > 0) & (places > 0) & (codes[places - 1] == codes[before - 1])
+    compared = np.flatnonzero(~continued & (before >= 0))
+    reach = np.where(continued, 0, places)
+    reach[compared] += common_prefixes(codes, compared, before[compared])
+    common = np.maximum.accumulate(reach) - places
+    repeats = common.copy()
+    repeats[order[:-1]] = np.maximum(common[order[:-1]], common[order[1:]])
     return repeats
 
 
@@ -108,18 +118,18 @@ def covered_places(repeats: np.ndarray, least: int) -> np.ndarray:
 
 def measure(batch_texts: list[str], limits: RepetitionLimits) -> dict[str, list]:
     """The columns of ``MEASURES`` for each text."""
-    split = [words(t) for t in batch_texts]
-    counts = np.array([len(w) for w in split], dtype=np.int64)
     known: dict[bytes, int] = {}
-    codes = np.fromiter((known.setdefault(w, len(known)) for ws in split for w in ws), np.int64, counts.sum())
-    text_of = np.repeat(np.arange(len(split)), counts)
+    coded = [np.fromiter((known.setdefault(w, len(known)) for w in words_of(t)), np.int64) for t in batch_texts]
+    counts = np.array([len(c) for c in coded], dtype=np.int64)
+    codes = np.concatenate(coded) if coded else np.zeros(0, np.int64)
+    text_of = np.repeat(np.arange(len(coded)), counts)
     # Words of different texts get different codes, so no repeat crosses from one text to another.
     repeats = longest_repeats(text_of * (len(known) + 1) + codes)
     covered, covered_briefly = (
-        np.bincount(text_of, covered_places(repeats, least), len(split)).astype(np.int64)
+        np.bincount(text_of, covered_places(repeats, least), len(coded)).astype(np.int64)
         for least in (limits.window, limits.short_window))
     starts, lengths = repeated_spans(repeats, limits.window)
-    longest = np.zeros(len(split), dtype=np.int64)
+    longest = np.zeros(len(coded), dtype=np.int64)
     np.maximum.at(longest, text_of[starts], lengths)
 
     symbols = np.array([sum(map(t.count, SYMBOLS)) for t in batch_texts])
@@ -143,7 +153,7 @@ def measure_repetition(documents: DataFrame, limits: RepetitionLimits = Repetiti
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, max_bytes=1 << 20):
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **{
                 k: pa.array(v) for k, v in measure(texts(batch), limits).items()}})
 
@@ -151,10 +161,13 @@ def measure_repetition(documents: DataFrame, limits: RepetitionLimits = Repetiti
 
 
 def drop_repetitive(documents: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
-    """The rows of ``documents`` whose text passes all limits, with all their columns as they were."""
+    """The rows of ``documents`` (text and any others) whose text passes all limits, with all columns as they were.
+
+    A null text has no words and is dropped. Repeated rows all stay or all go, and an empty table stays empty.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, max_bytes=1 << 20):
             yield batch.filter(pa.array(measure(texts(batch), limits)["kept"]))
 
     return documents.mapInArrow(run, documents.schema)

@@ -114,8 +114,9 @@ def scan_unseen(documents: DataFrame, blobs: DataFrame, ledger: str, rules: Sequ
     missing = F.when(F.col("done").isNull(), keys).otherwise(F.array_except(keys, "done"))
     unseen = materialize(blobs.distinct().join(done, "blob", "left").select("blob", missing.alias("rules"))
                          .where(F.size("rules") > 0), posixpath.join(new_run_dir(spark, "secret_scan"), "unseen"))
+    # Contents scanned before are left out first, so that only new texts are shuffled.
     contents = (documents.select(blob_of("text").alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
-                .dropDuplicates(["blob"]))
+                .join(unseen.select("blob"), "blob", "left_semi").dropDuplicates(["blob"]))
     find_matches(contents.join(unseen, "blob"), rules).write.mode("append").parquet(posixpath.join(ledger, "findings"))
     (unseen.select("blob", F.explode("rules").alias("rule"))
      .write.mode("append").parquet(posixpath.join(ledger, "scanned")))

@@ -11,10 +11,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 
+from encore.llm.words import kept_for_stage
+
 CUT = re.compile(r"(?<=\S)(?=[ \n])")
 IRREGULAR_BLANKS = re.compile(r"[ \n][ \n]|[^\S \n]")
 # A plain word behind at most one blank, then closing punctuation. Tokenizers split in front of the
@@ -132,10 +133,9 @@ class TextEncoder:
         return b"".join(found)
 
 
-@lru_cache(maxsize=2)
 def text_encoder(path: str, dtype: str = "<u4") -> TextEncoder:
-    """The encoder of this Python process, so that a worker's later tasks find the words of earlier ones."""
-    return TextEncoder(path, dtype)
+    """The encoder of this Python process, so that a stage's later tasks find the words of earlier ones."""
+    return kept_for_stage((path, dtype), lambda: TextEncoder(path, dtype))
 
 
 def vocabulary_size(path: str) -> int:

@@ -7,18 +7,47 @@ six ASCII blanks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 BLANKS = " \t\n\v\f\r"
+BLANK = re.compile(rb"\s")
+
+_kept: dict[tuple, Any] = {}  # what this worker process keeps for further tasks of a stage
+
+
+def kept_for_stage(name: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, remembered by this process until a task of another stage reads texts."""
+    key = (current_stage(), name)
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
+def current_stage() -> int | None:
+    task = TaskContext.get()
+    return task and task.stageId()
 
 
 def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
+def words_of(text: str, at_once: int = 1 << 20) -> Iterator[bytes]:
+    """The words of a text one after another, so that those of a long text are never all held at a time."""
+    coded, start = text.encode("utf-8", "surrogatepass"), 0
+    while start < len(coded):
+        blank = BLANK.search(coded, start + at_once)
+        end = blank.start() if blank else len(coded)
+        yield from coded[start:end].split()
+        start = end
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; a missing text counts as an empty one."""
     return [t or "" for t in batch.column(column).to_pylist()]
@@ -28,8 +57,10 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
            max_rows: int = 2000) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of about ``max_bytes`` of text, so memory does not follow the batch size.
 
-    A single longer text forms a piece of its own.
+    A single longer text forms a piece of its own. What tasks of other stages left in this process is freed.
     """
+    for key in [key for key in _kept if key[0] != current_stage()]:
+        del _kept[key]
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start, held = 0, 0

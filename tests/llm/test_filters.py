@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 from encore.llm.private_data import (KINDS, find_private_data, learn_span_model, luhn, mask_private_data, masked,
@@ -38,6 +39,17 @@ def test_repeats_equal_a_comparison_of_all_places():
         assert (found["n_repeat_words"][i], found["longest_repeat"][i]) == repeats_by_comparison(text)
 
 
+def test_a_long_text_that_repeats_itself_needs_little_memory():
+    rng = random.Random(8)
+    half = " ".join(str(rng.randrange(5000)) for _ in range(200_000))
+    text = f"{half} {half}"
+    tracemalloc.start()
+    found = measure([text], RepetitionLimits())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["longest_repeat"][0] == 200_000 and most < 32 * len(text)
+
+
 def test_repetition_of_odd_rows(documents, no_documents, rows):
     found = measure_repetition(documents).collect()
     assert len(found) == len(rows)

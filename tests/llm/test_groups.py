@@ -10,11 +10,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from encore.llm import secret_scan
 from encore.llm.chats import render_chats
 from encore.llm.components import connected_components
-from encore.llm.mixing import MixPlan, capped_targets, mix_documents, mix_report, permuted
+from encore.llm.mixing import MixPlan, capped_targets, drawn_blocks, mix_documents, mix_report, permuted
 from encore.llm.nearest import top_matches
 from encore.llm.secret_scan import BASE_RULES, scan_secrets
 from encore.llm.similar import Similarity, one_of_each_group, similar_groups
@@ -172,6 +173,55 @@ def test_mix_comes_near_its_targets(spark, documents, no_documents, rows):
     assert mix_report(no_documents).count() == mix_documents(no_documents).count() == 0
 
 
+def test_mix_takes_the_blocks_that_the_draws_name(spark):
+    plan = MixPlan(weights=(1, 1), share=1.0, block_words=4, shard_slots=16)
+    texts = {i: " ".join(f"w{i}_{k}" for k in range(10 + i)) for i in range(40)}
+    rows = [(i, t, "ab"[i % 2]) for i, t in texts.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = [sum(len(words(t)) for i, t in texts.items() if i % 2 == s) for s in (0, 1)]
+    due = [round(target / 4) for target in capped_targets(sizes, (1, 1), sum(sizes), 2.0)]
+    have = [-(-size // 4) for size in sizes]
+    slots, full = [0, 0], sum(due) // 16
+    for shard in range(full + 1):
+        drawn = np.random.default_rng((plan.seed, shard)).multinomial(16, np.array(due) / sum(due)) if shard < full else due
+        slots = [min(s + int(n), d) for s, n, d in zip(slots, drawn, due)]
+    assert slots == due
+    times = [Counter(), Counter()]
+    for source in (0, 1):
+        for slot in range(due[source]):
+            turn, place = divmod(slot, have[source])
+            key = hash((plan.seed, source, turn)) & 0xFFFFFFFF
+            times[source][int(permuted(np.array([place]), have[source], key)[0])] += 1
+    taken, at = {}, [0, 0]
+    for i, text in texts.items():
+        places = range(at[i % 2], at[i % 2] + len(words(text)))
+        taken[i], at[i % 2] = sum(times[i % 2][p // 4] for p in places), places.stop
+    assert {r["doc_id"]: r["taken"] for r in mix_report(documents, plan).collect()} == taken
+
+
+def test_slots_of_a_mix_are_filled_in_many_tasks(spark):
+    sources = [{"slots": 3000, "blocks": 2000}, {"slots": 2000, "blocks": 1500}]
+    slots = drawn_blocks(spark.range(1), sources, MixPlan(shard_slots=64))
+    per_task = [r["count"] for r in slots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000 and len(per_task) == 4 and max(per_task) < 2500
+
+
+def test_only_new_texts_are_shuffled_for_a_scan(spark, monkeypatch):
+    ledger = posixpath.join(new_run_dir(spark, "test_secrets"), "ledger")
+    old = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    scan_secrets(old, ledger).count()
+    plans, find = [], secret_scan.find_matches
+
+    def noted(texts, rules):
+        plans.append(texts._jdf.queryExecution().optimizedPlan().toString())
+        return find(texts, rules)
+
+    monkeypatch.setattr(secret_scan, "find_matches", noted)
+    scan_secrets(old.union(spark.createDataFrame([(99, "token=abcdefgh12")], old.schema)), ledger).count()
+    plan = plans[0]
+    assert 0 < plan.index("Aggregate") < plan.index("LeftSemi")  # an operator stands above its input
+
+
 def test_matches_equal_all_inner_products(spark):
     rng = np.random.default_rng(8)
     vectors = {i: rng.normal(0, 0.2, 12).astype("f4").tolist() for i in range(300)}
