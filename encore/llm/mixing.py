@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.words import BLANKS, chunks
+from encore.llm.words import BLANKS, chunks, in_small_batches
 from encore.session import new_run_dir
 from encore.sources.tables import materialize
 
@@ -220,7 +220,7 @@ def mix_documents(documents: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
                 [pa.array(out, taken.schema.field(text).type) if n == text else taken.column(n) for n in names],
                 names=schema.names)
 
-    return rows.select(*names, "parts").mapInArrow(cut, schema)
+    return in_small_batches(rows).select(*names, "parts").mapInArrow(cut, schema)
 
 
 def words_between(text: str, parts: list[tuple[int, int]]) -> str:

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from encore.llm.tokens import text_encoder
-from encore.llm.words import chunks, texts
+from encore.llm.words import chunks, in_small_batches, texts
 
 PIECE_SCHEMA = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -122,4 +122,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
             deal()
             yield batch_of(rows)
 
-    return documents.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from encore.llm.words import chunks, kept_for_stage, texts
+from encore.llm.words import chunks, in_small_batches, kept_for_stage, texts
 
 BLANK, MARK = 0x20, "\u2581"  # a blank, and what stands for it in the vocabulary
 PIECES = "doc_id long, ids array<int>, starts array<long>, ends array<long>"
@@ -159,7 +159,7 @@ def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *columns],
                                              names=["doc_id", "ids", "starts", "ends"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, PIECES)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, PIECES)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -177,4 +177,4 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.string())],
                                                  names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return in_small_batches(encoded).select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.words import chunks, texts, with_column
+from encore.llm.words import chunks, in_small_batches, texts, with_column
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -197,7 +197,7 @@ def learn_span_model(documents: DataFrame) -> SpanModel:
                                              names=["kind", *names, "n"])
 
     schema = ", ".join(f"{c} int" for c in ["kind", *names]) + ", n long"
-    counted = documents.select("text").mapInArrow(run, schema).groupBy("kind", *names).agg(F.sum("n").alias("n"))
+    counted = in_small_batches(documents).select("text").mapInArrow(run, schema).groupBy("kind", *names).agg(F.sum("n").alias("n"))
     # At most 4 kinds times 3 answers of each of 5 labelers: 972 rows.
     rows = np.array([tuple(r) for r in counted.orderBy("kind", *names).collect()], dtype=np.int64).reshape(-1, 7)
     return fit_spans(rows[:, 0], rows[:, 1:6], rows[:, 6].astype(float))
@@ -238,7 +238,7 @@ def find_private_data(documents: DataFrame, model: SpanModel | None = None) -> D
                 out["spans"].append(written(spans))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **out})
 
-    return documents.select("doc_id", "text").mapInArrow(run, FOUND_SCHEMA)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, FOUND_SCHEMA)
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -263,4 +263,4 @@ def mask_private_data(documents: DataFrame, model: SpanModel | None = None) -> D
             yield with_column(batch, "text", [
                 t and masked(t, all_spans(t, model)[1]) for t in batch.column("text").to_pylist()])
 
-    return documents.mapInArrow(run, documents.schema)
+    return in_small_batches(documents).mapInArrow(run, documents.schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.repetition import SYMBOLS
-from encore.llm.words import chunks, texts, words
+from encore.llm.words import chunks, in_small_batches, texts, words
 
 WORD_BUCKETS = 1 << 15
 STATISTICS = ("log_words", "log_chars", "word_length", "symbols", "repeated_lines", "distinct_words",
@@ -155,4 +155,4 @@ def score_quality(documents: DataFrame, machine: FactorisationMachine) -> DataFr
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "score": score,
                                               "predicted": (score >= 0.5).astype(np.int32)})
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")

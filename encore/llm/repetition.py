@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from encore.llm.words import BLANKS, chunks, texts, words_of
+from encore.llm.words import BLANKS, chunks, in_small_batches, texts, words_of
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -157,7 +157,7 @@ def measure_repetition(documents: DataFrame, limits: RepetitionLimits = Repetiti
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **{
                 k: pa.array(v) for k, v in measure(texts(batch), limits).items()}})
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id long, {MEASURES}")
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, f"doc_id long, {MEASURES}")
 
 
 def drop_repetitive(documents: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:
@@ -170,4 +170,4 @@ def drop_repetitive(documents: DataFrame, limits: RepetitionLimits = RepetitionL
         for batch in chunks(batches, max_bytes=1 << 20):
             yield batch.filter(pa.array(measure(texts(batch), limits)["kept"]))
 
-    return documents.mapInArrow(run, documents.schema)
+    return in_small_batches(documents).mapInArrow(run, documents.schema)

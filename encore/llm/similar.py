@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
-from encore.llm.words import chunks, texts, words
+from encore.llm.words import chunks, in_small_batches, texts, words
 from encore.session import new_run_dir
 from encore.sources.tables import materialize
 
@@ -106,7 +106,7 @@ def summarise(documents: DataFrame, rule: Similarity) -> DataFrame:
             "task": pa.array([task] * n, pa.int64()), "part": pa.array(filled, pa.int32()),
             "counts": pa.array([parts[i].tobytes() for i in filled], pa.binary())})
 
-    return documents.select("doc_id", "text").mapInArrow(run, SUMMARY_SCHEMA)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, SUMMARY_SCHEMA)
 
 
 def frequencies(sketch: DataFrame) -> np.ndarray:
@@ -166,7 +166,7 @@ def prefixes(documents: DataFrame, rule: Similarity, frequency: np.ndarray) -> D
                 [pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.binary(), pa.int32(), pa.int32(),
                                                               pa.list_(pa.int64())))], names=list(out))
 
-    return documents.select("doc_id", "text").mapInArrow(run, PREFIX_SCHEMA)
+    return in_small_batches(documents).select("doc_id", "text").mapInArrow(run, PREFIX_SCHEMA)
 
 
 def may_be_similar(rule: Similarity, a: str, b: str) -> Column:
@@ -230,7 +230,7 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> D
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     # The texts are read again, but only sets that a pair needs are written, and no text is shuffled.
-    found = materialize(documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    found = materialize(in_small_batches(documents).select("doc_id", "text").where("doc_id IS NOT NULL")
                         .mapInArrow(sets, "id long, shingles binary"), posixpath.join(new_run_dir(spark, "similar"), "sets"))
     first = found.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     second = found.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))

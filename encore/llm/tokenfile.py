@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm.tokens import text_encoder, vocabulary_size
-from encore.llm.words import chunks, texts
+from encore.llm.words import chunks, in_small_batches, texts
 
 SHARD_SCHEMA = "shard long, file string, width int, n_docs long, n_tokens long"
 TOKEN_SCHEMA = "doc_id long, start long, ids binary"
@@ -72,7 +72,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         yield pa.RecordBatch.from_pydict({"shard": [first], "file": [name], "width": pa.array([width], pa.int32()),
                                           "n_docs": [len(lengths)], "n_tokens": [int(offsets[-1])]})
 
-    ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = (in_small_batches(documents).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                .withColumn("shard", F.spark_partition_id().cast("long")))
     shards = ordered.mapInArrow(write, SHARD_SCHEMA)
     written = posixpath.join(path, "shards")

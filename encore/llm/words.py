@@ -14,6 +14,7 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 BLANKS = " \t\n\v\f\r"
 BLANK = re.compile(rb"\s")
@@ -53,6 +54,15 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """``documents``, whose session from now on hands Python workers 1,000 rows at a time.
+
+    Spark's usual 10,000 texts take several times their size on both sides of the exchange.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return documents
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20,
            max_rows: int = 2000) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of about ``max_bytes`` of text, so memory does not follow the batch size.
