@@ -116,7 +116,7 @@ def queue_board(t: Tables) -> DataFrame:
     viewers = (t.participants.select("session_id", F.col("user_id").alias("viewer_user_id")).distinct()
                .unionByName(t.sessions.select("session_id", F.lit(None).cast("long").alias("viewer_user_id"))))
     board = items.join(sessions, "session_id").join(viewers, "session_id")
-    own = t.votes.select("queue_item_id", F.col("user_id").alias("viewer_user_id"), F.lit(1).alias("_voted"))
+    own = t.votes.select("queue_item_id", F.col("user_id").alias("viewer_user_id"), F.lit(1).alias("_voted")).distinct()
     board = board.join(own, ["queue_item_id", "viewer_user_id"], "left")
     return board.select("session_code", "viewer_user_id", "queue_item_id", "position", "status", "queued_at",
                         "song_name", "duration_seconds", "album_name", "artist_name", "added_by", "vote_count",

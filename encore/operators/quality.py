@@ -128,96 +128,8 @@ def classify_votes(votes: DataFrame, t: Tables) -> DataFrame:
     return joined.select(*VOTE_COLUMNS, outcome.alias("outcome"))
 
 
-# Bulk loads of new rows into any table.
-
 # Defaults filled in for new rows: creation-time columns take the load time; flags take false.
 DEFAULT_TIMES = {"users": ["created_at"], "logins": ["created_at"], "provider_tokens": ["created_at", "updated_at"],
                  "artists": ["created_at"], "songs": ["created_at"], "sessions": ["created_at"],
                  "participants": ["joined_at"], "queue_items": ["queued_at"], "votes": ["created_at"]}
 DEFAULT_VALUES = {"songs": {"is_explicit": False}, "votes": {"vote_type": "up", "vote_value": 1}}
-
-
-def apply_defaults(t: Tables, table: str, rows: DataFrame, as_of) -> DataFrame:
-    """New rows with defaults filled and ids allocated.
-
-    Missing creation times become ``as_of``, flags and vote fields take their defaults, and rows
-    without a primary key get increasing ids above the table's current maximum, in the order of
-    ``load_order`` (a column of ``rows``, else the given primary keys). Provider tokens are keyed by
-    user and get no generated id.
-    """
-    from encore.operators.sequencing import max_value, sequence
-    schema = TABLE_SCHEMAS[table]
-    key = PRIMARY_KEYS[table]
-    filled = rows
-    for c in DEFAULT_TIMES[table]:
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(as_of).cast("timestamp")))
-    for c, v in DEFAULT_VALUES.get(table, {}).items():
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(v).cast(schema[c].dataType)))
-    if table != "provider_tokens":
-        order_col = "load_order" if "load_order" in rows.columns else None
-        needs = filled.where(F.col(key).isNull())
-        has = filled.where(F.col(key).isNotNull())
-        order = [F.col(order_col).asc()] if order_col else [F.monotonically_increasing_id().asc()]
-        bucket = [F.floor(F.col(order_col) / F.lit(1_000_000))] if order_col else [F.lit(0)]
-        numbered = sequence(needs, [], order, bucket, out="_seq")
-        start = max_value(getattr(t, table), key)
-        numbered = numbered.withColumn(key, (F.lit(start) + F.col("_seq")).cast("long")).drop("_seq")
-        filled = has.unionByName(numbered)
-    extra = [c for c in rows.columns if c not in schema.fieldNames()]
-    return filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *extra)
-
-
-def _violations_of(t: Tables, table: str, candidate: DataFrame) -> DataFrame:
-    """(row_key, constraint) for rows of ``candidate`` that break a rule, judged with the stored table."""
-    frames = []
-    rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED[table]]
-    rules += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in LENGTH_LIMITS[table].items()]
-    rules += [F.when(~cond, F.lit(name)) for tbl, name, cond in domain_checks() if tbl == table]
-    broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
-    frames.append(candidate.select("_row", F.explode(broken).alias("constraint")))
-
-    stored = getattr(t, table)
-    keys = [(f"pk_{table}", [PRIMARY_KEYS[table]], None)]
-    keys += [(name, cols, "username" if name == "uq_users_username" else None)
-             for name, (tbl, cols) in UNIQUE_KEYS.items() if tbl == table]
-    for name, cols, folded in keys:
-        def key_cols(df):
-            return [fold_name(c).alias(c) if c == folded else F.col(c) for c in cols]
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        existing = stored.select(*key_cols(stored)).where(present).distinct().withColumn("_stored", F.lit(True))
-        new = candidate.select("_row", "_ord", *key_cols(candidate)).where(present)
-        firsts = new.groupBy(*cols).agg(F.min("_ord").alias("_first"))
-        clash = (new.join(existing, cols, "left").join(firsts, cols)
-                 .where(F.col("_stored").isNotNull() | (F.col("_ord") != F.col("_first"))))
-        frames.append(clash.select("_row", F.lit(name).alias("constraint")))
-    tables = dict(t.items())
-    for tbl, column, parent, parent_column in FOREIGN_KEYS:
-        if tbl != table:
-            continue
-        parents = tables[parent].select(F.col(parent_column).alias(column)).distinct()
-        orphans = candidate.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
-        frames.append(orphans.select("_row", F.lit(f"fk_{table}_{column}").alias("constraint")))
-    return _union(frames)
-
-
-def bulk_load(t: Tables, table: str, rows: DataFrame, as_of, atomic: bool = True):
-    """Multi-row insert with defaults, ids and every constraint checked.
-
-    Returns (new table, per-row report: the row's columns, ``constraint`` of its first violation or
-    NULL, and ``loaded``). Atomic mode loads nothing when any row breaks a rule; otherwise the
-    violating rows are quarantined and the rest appended. A later row that repeats the key of an
-    earlier new row is the one that violates.
-    """
-    from encore.operators.ingest import _checkpoint
-    filled = apply_defaults(t, table, rows, as_of).withColumn("_row", F.monotonically_increasing_id())
-    # "Earlier" follows load_order when given, then the primary key, then the row's identity.
-    load_order = F.col("load_order") if "load_order" in rows.columns else F.lit(0)
-    filled = _checkpoint(filled.withColumn("_ord", F.struct(load_order.alias("o"), F.col(PRIMARY_KEYS[table]).alias("k"),
-                                                            F.col("_row").alias("r"))))
-    first_bad = _violations_of(t, table, filled).groupBy("_row").agg(F.min("constraint").alias("constraint"))
-    report = _checkpoint(filled.join(first_bad, "_row", "left"))
-    rejected = report.where(F.col("constraint").isNotNull()).limit(1).count() > 0
-    loaded = F.lit(False) if (atomic and rejected) else F.col("constraint").isNull()
-    report = report.withColumn("loaded", loaded)
-    appended = report.where("loaded").select(*TABLE_SCHEMAS[table].fieldNames())
-    return getattr(t, table).unionByName(appended), report.drop("_row", "_ord")

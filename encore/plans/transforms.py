@@ -18,7 +18,7 @@ from encore.operators import catalog, imports, ingest, playback, quality
 from encore.plans.reports import SNAPSHOT_AS_OF
 from encore.session import new_run_dir
 from encore.sources.schemas import TABLE_SCHEMAS
-from encore.sources.tables import load_requests, load_tables, materialize, replace_folder, read_table, write_version
+from encore.sources.tables import load_requests, load_tables, materialize, replace_folder, read_table, write_queue_days, write_version
 
 
 def write_run(spark: SparkSession, job: str, result: DataFrame, changes: dict[str, DataFrame],
@@ -212,6 +212,25 @@ def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_log(read_table(spark, data_dir, "api_requests"), new_run_dir(spark, "ingest_request_log"))
 
 
+def replace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions set up afresh under the codes of ``session_seeds``, with owners added where they are new.
+
+    Owners made here can't sign in before they choose a password: no hash equals the one stored.
+    """
+    seeds = spark.read.parquet(posixpath.join(data_dir, "session_seeds.parquet"))
+    rows = seeds.select(F.col("seed_id").alias("request_id"), F.lit(SNAPSHOT_AS_OF).cast("timestamp").alias("ts"), "session_code",
+                        "session_name", "owner_username", F.lit("!").alias("password_hash"))
+    applied = ingest.replace_sessions(load_tables(spark, data_dir), rows)
+    return write_run(spark, "replace_sessions", applied.outcomes, applied.changes, base=data_dir,
+                     whole={"sessions": applied.tables.sessions})
+
+
+def queue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue written by day for reports on ranges of dates; one row per day with its number of items."""
+    path = write_queue_days(load_tables(spark, data_dir).queue_items, posixpath.join(new_run_dir(spark, "queue_by_day"), "queue"))
+    return spark.read.parquet(path).groupBy("queued_on").agg(F.count("*").alias("items"))
+
+
 def load_snapshot(spark: SparkSession, data_dir: str, out: str | None = None, overwrite: bool = False) -> DataFrame:
     """Typed read of the nine extracts, exact repeats dropped, written as a snapshot with row counts.
 

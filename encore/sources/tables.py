@@ -8,7 +8,11 @@ removed on load so that every operator works over distinct rows.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from datetime import date
 
+import pyarrow as pa
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +62,32 @@ def read_table(spark: SparkSession, root: str, name: str, *, path: str | None =
     stamp = (path, _modified(spark, path))
     if stamp not in _CHECKED:
         # Merging reads the footers of all part files in a job and refuses parts whose types differ.
-        check_schema(spark.read.option("mergeSchema", True).parquet(path).schema, wanted, path)
+        stored = spark.read.option("mergeSchema", True).parquet(path)
+        check_schema(stored.schema, wanted, path)
+        check_parts(spark, stored.inputFiles(), wanted)
         _CHECKED.add(stamp)
     return spark.read.schema(wanted).parquet(path)
 
 
+def check_parts(spark: SparkSession, files: list[str], wanted: T.StructType) -> None:
+    """Refuse part files that lack a column, which merged schemas don't show. Tasks read the footers."""
+    if len(files) < 2:
+        return
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch.column("value").to_pylist()):
+            store, path = fs.FileSystem.from_uri(uri)
+            with store.open_input_file(path) as file:
+                lacking = sorted(set(names) - set(parquet.read_schema(file).names))
+            yield pa.RecordBatch.from_pydict({"file": [uri] * len(lacking), "column": pa.array(lacking, pa.string())})
+
+    names = wanted.fieldNames()
+    parts = spark.createDataFrame([(file,) for file in files], "value string").repartition(min(len(files), 200))
+    found = parts.mapInArrow(missing, "file string, column string").first()
+    if found:
+        raise SchemaMismatch(f"{found['file']}: the column {found['column']} is missing")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
@@ -287,3 +312,23 @@ def read_version(spark: SparkSession, path: str) -> Tables:
         replaced[name] = (stored if row["stored_as"] == "whole"
                           else overlay(getattr(t, name), stored, PRIMARY_KEYS[name]))
     return t.with_(**replaced)
+
+
+# The queue by day, for reports on ranges of dates.
+
+def write_queue_days(items: DataFrame, path: str) -> str:
+    """Write queue items to ``path``/queued_on=<date>, in order of time, so that a range of dates reads only its files."""
+    (stored_form(items.withColumn("queued_on", F.to_date("queued_at")).repartitionByRange("queued_at")
+                 .sortWithinPartitions("queued_at")).write.partitionBy("queued_on").parquet(path))
+    return path
+
+
+def read_queue_days(spark: SparkSession, path: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Queue items written by ``write_queue_days`` that were queued from ``start`` to ``end``, both days in full."""
+    ensure_session(spark)
+    items = spark.read.schema(T.StructType([*TABLE_SCHEMAS["queue_items"].fields, T.StructField("queued_on", T.DateType())])).parquet(path)
+    if start is not None:
+        items = items.where(F.col("queued_on") >= F.lit(start))
+    if end is not None:
+        items = items.where(F.col("queued_on") <= F.lit(end))
+    return items.drop("queued_on")

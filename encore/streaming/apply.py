@@ -1,4 +1,4 @@
-"""Continuous application of request files (enqueue, votes, ticks ...) to a snapshot, as deltas.
+"""Continuous application of request files (enqueues above all) to a snapshot, as deltas.
 
 Each micro-batch (requests de-duplicated on request_id with streaming state) is applied with
 ``apply_requests`` to the current state, which is the base snapshot overlaid with the delta rows

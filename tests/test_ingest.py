@@ -205,15 +205,15 @@ def test_merge_provider_tokens_last_update_wins(spark):
 
 
 def test_replace_sessions(spark):
-    t = tables(spark, users=[user(1, "MockHost ")],
-               sessions=[session(1, "TESTX", owner=1), session(2, "BUSYY", owner=1)],
+    t = tables(spark, users=[user(1, "Ada ")],
+               sessions=[session(1, "FIRST", owner=1), session(2, "BUSYY", owner=1)],
                participants=[dict(participant_id=1, session_id=2, user_id=1, joined_at=at(-9), role="Host")])
     # Made-up owner credentials for the test.
-    rows = [dict(request_id=1, ts=at(1), session_code="testx", session_name="Mock", owner_username="mockhost",
+    rows = [dict(request_id=1, ts=at(1), session_code="first", session_name="Fresh", owner_username="ada",
                  password_hash="h"),
-            dict(request_id=2, ts=at(2), session_code="BUSYY", session_name="Mock", owner_username="mockhost",
+            dict(request_id=2, ts=at(2), session_code="BUSYY", session_name="Fresh", owner_username="ada",
                  password_hash="h"),
-            dict(request_id=3, ts=at(3), session_code="NEWCO", session_name="Mock", owner_username="other",
+            dict(request_id=3, ts=at(3), session_code="NEWCO", session_name="Other", owner_username="other",
                  password_hash="h"),
             dict(request_id=4, ts=at(4), session_code="NEWCO", session_name="Again", owner_username="Other ",
                  password_hash="h")]
@@ -225,8 +225,8 @@ def test_replace_sessions(spark):
                                                           4: "replaced"}
     assert got[1]["owner_user_id"] == 1 and got[3]["owner_user_id"] == got[4]["owner_user_id"] == 2
     sessions = {r.session_code: r for r in applied.tables.sessions.collect()}
-    assert sorted(sessions) == ["BUSYY", "NEWCO", "TESTX"]
-    assert sessions["TESTX"].session_id == 3 and sessions["NEWCO"].session_name == "Again"
+    assert sorted(sessions) == ["BUSYY", "FIRST", "NEWCO"]
+    assert sessions["FIRST"].session_id == 3 and sessions["NEWCO"].session_name == "Again"
     assert sessions["BUSYY"].session_id == 2
     assert applied.tables.users.count() == 2
 

@@ -71,25 +71,15 @@ def test_ingest_request_log(spark, odd):
             subset=["request_id"]))
 
 
-def test_bulk_load_defaults_ids_and_modes(spark):
-    from encore.operators.quality import bulk_load
-    from tests.helpers import tables, user, vote, item, session, song, artist
-
-    t = tables(spark, users=[user(1, "a"), user(2, "b")], sessions=[session(1, "AAAAA")], songs=[song(1, 1)],
-               artists=[artist(1, "x")], queue_items=[item(1, 1, 1, 1), item(2, 1, 1, 2)], votes=[vote(5, 1, 1)])
-    rows = spark.createDataFrame(
-        [(None, 1, 2, None, None, None, 1), (None, 1, 1, None, None, None, 2), (None, 9, 2, None, None, None, 3),
-         (None, 2, 2, None, None, None, 4), (None, 2, 2, None, None, None, 5)],
-        "vote_id long, queue_item_id long, user_id long, vote_type string, vote_value short, created_at timestamp, "
-        "load_order long")
-    table, report = bulk_load(t, "votes", rows, at(0), atomic=False)
-    got = {r.load_order: r for r in report.collect()}
-    assert [got[i].vote_id for i in range(1, 6)] == [6, 7, 8, 9, 10]
-    assert [got[i].constraint for i in range(1, 6)] == [None, "uq_votes_item_user", "fk_votes_queue_item_id", None,
-                                                        "uq_votes_item_user"]
-    assert table.count() == 3 and all(r.vote_type == "up" and r.created_at == at(0) for r in report.collect())
-    table, report = bulk_load(t, "votes", rows, at(0), atomic=True)
-    assert table.count() == 1 and not any(r.loaded for r in report.collect())
+def test_a_part_that_lacks_a_column_is_refused(spark, tmp_path):
+    whole = spark.createDataFrame([(1, "a", "x", at(0)), (2, "b", None, at(0))],
+                                  "artist_id long, artist_name string, external_artist_id string, created_at timestamp")
+    folder = str(tmp_path / "artists")
+    whole.write.parquet(folder)
+    assert read_table(spark, str(tmp_path), "artists").count() == 2
+    whole.drop("external_artist_id").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="external_artist_id"):
+        read_table(spark, str(tmp_path), "artists")
 
 
 @pytest.mark.parametrize("job, table", [("cast_votes", "votes"), ("enqueue", "queue_items"),

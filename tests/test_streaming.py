@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from encore.operators import board, ingest
 from encore.sources.requests import read_counts, request_summary, split_requests
-from encore.sources.tables import load_requests, load_tables, read_table
+from encore.operators.lookups import queued_between
+from encore.sources.schemas import TABLE_SCHEMAS
+from encore.sources.tables import load_requests, load_tables, read_queue_days, read_table, write_queue_days
 from encore.streaming import apply, board as live_board, requests as live_requests, votes as live_votes
+from tests.helpers import artist, at, frame, item, session, song, tables, user, vote
 
 
 def split_files(src: Path, table: str, parts: int, landing: Path, repeat_first: bool = True) -> list[Path]:
@@ -74,6 +78,32 @@ def test_stream_tallies_and_board_equal_batch(spark, sf001):
     assert rows(final_board, *cols) == rows(board.ranked_queue(t), *cols)
 
 
+def test_a_vote_rewrites_only_rows_whose_rank_changed(spark):
+    """Ten songs with 9, 8, ... 0 votes; one more vote lifts the sixth past the fifth."""
+    t = tables(spark, users=[user(1, "a"), user(2, "b")], artists=[artist(1, "x")], songs=[song(1, 1)], sessions=[session(1, "AAAAA")],
+               queue_items=[item(n, 1, 1, n, queued=-n) for n in range(1, 11)],
+               votes=[vote(100 * n + k, n, k) for n in range(1, 11) for k in range(10 - n)] + [vote(999, 1, 1)])
+    before = board.ranked_queue(t)  # one voter is stored twice for the first song
+    assert {r.queue_item_id: r.vote_count for r in before.collect()}[1] == 10
+    moved = live_board.moved_rows(before, spark.createDataFrame([(6, 5)], "queue_item_id long, votes long"))
+    assert rows(moved, "queue_item_id", "vote_count", "rank") == [(5, 5, 6), (6, 5, 5)]
+    shown = board.queue_board(t.with_(participants=frame(spark, TABLE_SCHEMAS["participants"], [
+        dict(participant_id=1, session_id=1, user_id=1, joined_at=at(-9), role="Host")])))
+    assert shown.count() == shown.select("viewer_user_id", "queue_item_id").distinct().count() == 20
+
+
+def test_a_month_reads_only_its_files(spark, sf001, tmp_path):
+    items = load_tables(spark, sf001).queue_items
+    path = write_queue_days(items, str(tmp_path / "queue"))
+    june = read_queue_days(spark, path, date(2026, 6, 1), date(2026, 6, 30))
+    assert rows(june, *items.columns) == rows(queued_between(items, "2026-06-01", "2026-06-30"), *items.columns)
+    scan = june._jdf.queryExecution().executedPlan().toString()
+    assert "queued_on" in scan.split("PartitionFilters")[1].split("]")[0]
+    days = {r[0].split("queued_on=")[1][:10] for r in june.select("_metadata.file_path").distinct().collect()}
+    assert days and all(day.startswith("2026-06") for day in days)
+    assert rows(read_queue_days(spark, path), *items.columns) == rows(items, *items.columns)
+
+
 def test_stream_request_ingest_equals_batch(spark, sf001):
     work = Path(tempfile.mkdtemp(prefix="run-"))
     files = split_files(Path(sf001), "api_requests", 4, work)
