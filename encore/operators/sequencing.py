@@ -74,6 +74,26 @@ def sequence(df: DataFrame, partition: Sequence[str], order: Sequence[Column], b
             .drop(*bucket_names, "_rn", "_off"))
 
 
+def running(df: DataFrame, partition: Sequence[str], order: Sequence[Column | str], bucket: Column, value: Column, out: str,
+            how: str = "sum", before: bool = False) -> DataFrame:
+    """Add the running sum (or maximum, ``how`` "max") of ``value`` within ``partition`` following ``order``.
+
+    With ``before`` a row's own value doesn't count. ``bucket`` must be a coarse prefix of ``order`` and never null: as
+    in ``sequence``, only one bucket has to fit a task, and the totals of earlier buckets are carried over.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    tagged = df.withColumns({"_bucket": bucket, "_value": value})
+    group = [*partition, "_bucket"]
+    inside = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (tagged.groupBy(*group).agg(agg("_value").alias("_total"))
+               .select(*group, agg("_total").over(earlier).alias("_carried")))
+    both = (F.coalesce("_inside", F.lit(0)) + F.coalesce("_carried", F.lit(0)) if how == "sum"
+            else F.greatest("_inside", "_carried"))
+    return (tagged.withColumn("_inside", agg("_value").over(inside)).join(carried, group).withColumn(out, both)
+            .drop("_bucket", "_value", "_inside", "_carried"))
+
+
 def max_value(df: DataFrame, column: str, default: int = 0) -> int:
     """The largest value of an id column (``default`` for an empty table), as a Python int.
 

@@ -7,7 +7,7 @@ parameter instead of reading the machine's clock.
 from __future__ import annotations
 
 import posixpath
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,9 @@ from encore.functions.clock import format_clock, format_elapsed, seconds_between
 from encore.functions.numbers import coerce_duration as coerce_duration_expr
 from encore.functions.text import normalize_code as normalize_code_expr
 from encore.functions.text import sanitize_code as sanitize_code_expr
-from encore.operators import approx, board, catalog, lookups, stats
+from encore.operators import approx, audience, board, catalog, journeys, lookups, search, stats
 from encore.session import new_run_dir
-from encore.sources.tables import export_json, load_requests, load_tables, materialize
+from encore.sources.tables import export_json, load_requests, load_tables, materialize, read_table
 
 # Snapshot time of the operational extracts.
 SNAPSHOT_AS_OF = datetime(2026, 12, 31, 0, 0, 0)
@@ -240,3 +240,29 @@ def coerce_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return (load_requests(spark, data_dir, "enqueue")
             .select("request_id", F.col("duration_seconds").alias("raw"),
                     coerce_duration_expr("duration_seconds").alias("seconds")))
+
+
+def song_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song: plays, distinct listeners, hearings and the time heard."""
+    return audience.song_audience(load_tables(spark, data_dir), SNAPSHOT_AS_OF)
+
+
+def peak_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most users present at once and when; sessions idle for a day count as closed."""
+    closed = audience.close_idle_sessions(load_tables(spark, data_dir), SNAPSHOT_AS_OF - timedelta(days=1))
+    return audience.peak_attendance(closed.tables, SNAPSHOT_AS_OF)
+
+
+def search_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stored songs that fit each logged search best, typing errors forgiven."""
+    return search.search_catalog(load_tables(spark, data_dir), read_table(spark, data_dir, "search_responses"))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests of each user grouped into visits that end after half an hour of silence."""
+    return journeys.user_visits(load_tables(spark, data_dir), load_requests(spark, data_dir))
+
+
+def host_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of creation, how many sessions got a first song, vote and play."""
+    return journeys.host_funnel(load_tables(spark, data_dir))

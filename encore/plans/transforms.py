@@ -9,12 +9,13 @@ are never written.
 from __future__ import annotations
 
 import posixpath
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import normalize_code
-from encore.operators import catalog, imports, ingest, playback, quality
+from encore.operators import audience, catalog, imports, ingest, playback, quality
 from encore.plans.reports import SNAPSHOT_AS_OF
 from encore.session import new_run_dir
 from encore.sources.schemas import TABLE_SCHEMAS
@@ -225,6 +226,12 @@ def replace_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                      whole={"sessions": applied.tables.sessions})
 
 
+def close_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open sessions without activity for a day ended, with their playing songs and present members settled."""
+    applied = audience.close_idle_sessions(load_tables(spark, data_dir), SNAPSHOT_AS_OF - timedelta(days=1))
+    return write_run(spark, "close_idle_sessions", applied.outcomes, applied.changes, base=data_dir)
+
+
 def queue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue written by day for reports on ranges of dates; one row per day with its number of items."""
     path = write_queue_days(load_tables(spark, data_dir).queue_items, posixpath.join(new_run_dir(spark, "queue_by_day"), "queue"))

@@ -29,6 +29,12 @@ QUERIES = {
     "session_top_songs": reports.session_top_songs,
     "related_songs": reports.related_songs,
     "user_retention": reports.user_retention,
+    "song_audience": reports.song_audience,
+    "peak_attendance": reports.peak_attendance,
+    "search_catalog": reports.search_catalog,
+    "user_visits": reports.user_visits,
+    "host_funnel": reports.host_funnel,
+    "close_idle_sessions": transforms.close_idle_sessions,
     "merge_duplicate_artists": transforms.merge_duplicate_artists,
     "enrich_queue": reports.enrich_queue,
     "ranked_queue": reports.ranked_queue,
