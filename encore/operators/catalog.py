@@ -44,21 +44,41 @@ def merge_duplicate_artists(t: Tables) -> MergedArtists:
     return MergedArtists(merged, artists, songs)
 
 
+def candidate_pairs(queued: DataFrame, least_shared: int) -> DataFrame:
+    """Pairs (a, b) of songs that may share ``least_shared`` of the sessions in ``queued`` (session_id, song_id).
+
+    With sessions in order of size, songs that share several meet in the smallest of these, which is not among the
+    largest ones of either. So each song skips its ``least_shared`` - 1 largest sessions, and huge sessions hardly
+    give any pairs.
+    """
+    sizes = queued.groupBy("session_id").agg(F.count("*").alias("size"))
+    largest = Window.partitionBy("song_id").orderBy(F.desc("size"), F.desc("session_id"))
+    met = (queued.join(sizes, "session_id").withColumn("place", F.row_number().over(largest))
+           .where(F.col("place") >= least_shared).select("session_id", "song_id"))
+    return (met.alias("x").join(met.alias("y"), "session_id").where("x.song_id < y.song_id")
+            .select(F.col("x.song_id").alias("a"), F.col("y.song_id").alias("b")).distinct())
+
+
 def related_songs(t: Tables, k: int = 10, least_shared: int = 2) -> DataFrame:
     """Per song, the ``k`` songs most alike by the sessions in which both were queued.
 
     Similarity is the number of sessions with both songs over the number with either. Songs queued in fewer
-    than ``least_shared`` sessions can't reach that many shared ones and leave before songs are paired; each
-    pair is counted once and then listed for both songs.
+    than ``least_shared`` sessions can't reach that many shared ones and leave before songs are paired. Shared
+    sessions are counted in full for candidates only, by looking up the sessions of the song that has fewer.
     """
     queued = (t.stored("queue_items").select("session_id", "song_id").distinct()
               .join(t.songs.select("song_id"), "song_id", "left_semi"))
     sessions = queued.groupBy("song_id").agg(F.count("*").alias("sessions")).where(F.col("sessions") >= least_shared)
     queued = queued.join(sessions.select("song_id"), "song_id", "left_semi")
-    pairs = (queued.alias("x").join(queued.alias("y"), "session_id").where("x.song_id < y.song_id")
-             .groupBy(F.col("x.song_id").alias("a"), F.col("y.song_id").alias("b"))
-             .agg(F.count("*").alias("shared_sessions")).where(F.col("shared_sessions") >= least_shared))
-    pairs = (pairs.join(sessions.toDF("a", "sessions_a"), "a").join(sessions.toDF("b", "sessions_b"), "b")
+    pairs = (candidate_pairs(queued, least_shared)
+             .join(sessions.toDF("a", "sessions_a"), "a").join(sessions.toDF("b", "sessions_b"), "b"))
+    fewer = F.col("sessions_a") <= F.col("sessions_b")
+    looked_up = pairs.select("*", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("song_id"),
+                             F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other"))
+    other = queued.select("session_id", F.col("song_id").alias("other"))
+    pairs = (looked_up.join(queued, "song_id").join(other, ["session_id", "other"])
+             .groupBy("a", "b", "sessions_a", "sessions_b").agg(F.count("*").alias("shared_sessions"))
+             .where(F.col("shared_sessions") >= least_shared)
              .withColumn("similarity", F.col("shared_sessions")
                          / (F.col("sessions_a") + F.col("sessions_b") - F.col("shared_sessions"))))
     both = pairs.withColumn("pair", F.explode(F.array(

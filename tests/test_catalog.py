@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from encore.operators.catalog import merge_duplicate_artists
+from encore.operators.catalog import candidate_pairs, merge_duplicate_artists
 from encore.sources.tables import load_tables, overlay
 
 
@@ -23,3 +23,10 @@ def test_merging_artists_leaves_distinct_names_and_every_song(spark, sf001):
     expected = {r.song_id: kept_of.get(r.artist_id, r.artist_id) for r in t.songs.collect()}
     assert {r.song_id: r.artist_id for r in songs.collect()} == expected
     assert merge_duplicate_artists(t.with_(artists=result.artists, songs=songs)).merged.isEmpty()
+
+
+def test_a_large_session_gives_few_pairs(spark):
+    """300 songs meet in one session; each was also queued in a small one, which pairs of songs share."""
+    rows = [(0, song) for song in range(300)] + [(1 + song // 2, song) for song in range(300)]
+    pairs = candidate_pairs(spark.createDataFrame(rows, "session_id long, song_id long"), 2)
+    assert {tuple(r) for r in pairs.collect()} == {(song, song + 1) for song in range(0, 300, 2)}  # not 44,850
