@@ -86,4 +86,4 @@ def current_board(spark: SparkSession, sink: str, before: int | None = None) ->
     moved = (spark.read.schema(board.schema).parquet(*later)
              .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), "moved=([0-9]+)", 1).cast("long"))
              .groupBy("queue_item_id").agg(F.max_by(F.struct(*BOARD), "batch").alias("row")).select("row.*"))
-    return board.join(moved.select("queue_item_id"), "queue_item_id", "left_anti").unionByName(moved)
+    return board.join(moved.select("queue_item_id"), "queue_item_id", "left_anti").select(*BOARD).unionByName(moved)

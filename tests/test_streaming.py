@@ -75,6 +75,7 @@ def test_stream_tallies_and_board_equal_batch(spark, sf001):
     expected = t.votes.groupBy("queue_item_id").agg(F.count_distinct("user_id").alias("vote_count"))
     assert rows(tallies, "queue_item_id", "vote_count") == rows(expected, "queue_item_id", "vote_count")
     cols = ["session_id", "queue_item_id", "status", "queued_at", "vote_count", "rank"]
+    assert final_board.columns == cols
     assert rows(final_board, *cols) == rows(board.ranked_queue(t), *cols)
 
 
