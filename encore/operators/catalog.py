@@ -1,4 +1,4 @@
-"""The song catalog: merging artists stored twice, and songs that are queued together."""
+"""The song catalog: artists stored twice, songs brought up to date, and songs that are queued together."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.text import fold_name
+from encore.functions.text import blank_to_null, fold_name, strip_space
+from encore.sources.search import flatten_tracks
 from encore.sources.tables import Tables
 
 
@@ -44,6 +45,29 @@ def merge_duplicate_artists(t: Tables) -> MergedArtists:
     return MergedArtists(merged, artists, songs)
 
 
+def refresh_songs(t: Tables, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored songs brought up to date from the newest search response that lists their track.
+
+    Address, name, album and duration are replaced unless the response lacks them. Returns the songs that change, as
+    whole rows, and a report of them; ``now_playable`` marks those that had no playable address before.
+    """
+    texts = ["track_uri", "song_name", "album_name"]
+    listed = (flatten_tracks(responses).where("track_id IS NOT NULL")
+              .join(t.songs.select("track_id").distinct(), "track_id", "left_semi")
+              .join(responses.select("response_id", "ts").distinct(), "response_id"))
+    duration = F.expr("try_cast(duration_seconds AS int)")
+    newest = listed.groupBy("track_id").agg(F.max_by(
+        F.struct(*[F.when(blank_to_null(strip_space(c)).isNotNull(), F.col(c)).alias(c) for c in texts],
+                 F.when(duration >= 1, duration).alias("duration_seconds")),
+        F.struct("ts", "response_id", "track_index")).alias("new"))
+    values = [*texts, "duration_seconds"]
+    moved = (t.songs.join(newest, "track_id")
+             .where(" OR ".join(f"NOT coalesce(new.{c}, {c}) <=> {c}" for c in values))
+             .withColumn("now_playable", F.col("track_uri").isNull() & F.col("new.track_uri").isNotNull())
+             .withColumns({c: F.coalesce(f"new.{c}", c) for c in values}))
+    return moved.select(t.songs.columns), moved.select("song_id", *values, "now_playable")
+
+
 def candidate_pairs(queued: DataFrame, least_shared: int) -> DataFrame:
     """Pairs (a, b) of songs that may share ``least_shared`` of the sessions in ``queued`` (session_id, song_id).
 

@@ -16,7 +16,7 @@ from encore.functions.clock import format_clock, format_elapsed, seconds_between
 from encore.functions.numbers import coerce_duration as coerce_duration_expr
 from encore.functions.text import normalize_code as normalize_code_expr
 from encore.functions.text import sanitize_code as sanitize_code_expr
-from encore.operators import approx, audience, board, catalog, journeys, lookups, search, stats
+from encore.operators import approx, audience, board, catalog, fairness, influence, journeys, lookups, search, stats
 from encore.session import new_run_dir
 from encore.sources.tables import export_json, load_requests, load_tables, materialize, read_table
 
@@ -266,3 +266,13 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week of creation, how many sessions got a first song, vote and play."""
     return journeys.host_funnel(load_tables(spark, data_dir))
+
+
+def play_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every song started, and the top-voted song that was due at that moment."""
+    return fairness.play_order_audit(load_tables(spark, data_dir))
+
+
+def taste_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users scored by the votes their songs draw, each vote weighing as much as its voter stands for."""
+    return influence.taste_makers(load_tables(spark, data_dir), new_run_dir(spark, "taste_makers"))

@@ -232,6 +232,12 @@ def close_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_run(spark, "close_idle_sessions", applied.outcomes, applied.changes, base=data_dir)
 
 
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs brought up to date from stored search responses; the changed songs written as a new version."""
+    songs, report = catalog.refresh_songs(load_tables(spark, data_dir), read_table(spark, data_dir, "search_responses"))
+    return write_run(spark, "refresh_catalog", report, {"songs": songs}, base=data_dir)
+
+
 def queue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue written by day for reports on ranges of dates; one row per day with its number of items."""
     path = write_queue_days(load_tables(spark, data_dir).queue_items, posixpath.join(new_run_dir(spark, "queue_by_day"), "queue"))

@@ -1,9 +1,13 @@
-"""Tables after merging artists that were stored twice."""
+"""Tables after merging artists that were stored twice, and songs brought up to date."""
 
 from __future__ import annotations
 
-from encore.operators.catalog import candidate_pairs, merge_duplicate_artists
+import json
+
+from encore.operators.catalog import candidate_pairs, merge_duplicate_artists, refresh_songs
+from encore.sources.schemas import SEARCH_RESPONSES
 from encore.sources.tables import load_tables, overlay
+from tests.helpers import at, song, tables
 
 
 def test_merging_artists_leaves_distinct_names_and_every_song(spark, sf001):
@@ -30,3 +34,23 @@ def test_a_large_session_gives_few_pairs(spark):
     rows = [(0, song) for song in range(300)] + [(1 + song // 2, song) for song in range(300)]
     pairs = candidate_pairs(spark.createDataFrame(rows, "session_id long, song_id long"), 2)
     assert {tuple(r) for r in pairs.collect()} == {(song, song + 1) for song in range(0, 300, 2)}  # not 44,850
+
+
+def response(rid: int, when: float, *tracks: dict) -> tuple:
+    # A made-up answer of a search provider.
+    return rid, at(when), "typed", json.dumps({"tracks": {"items": list(tracks)}})
+
+
+def test_songs_take_what_the_newest_response_says(spark):
+    t = tables(spark, songs=[song(1, 1, uri=None), song(2, 1), song(3, 1), song(4, 1), dict(song(5, 1), track_id=None)])
+    responses = spark.createDataFrame([
+        response(1, 10, {"id": "t1", "uri": "new:1", "name": "song 1", "duration_ms": 200_000}, {"id": "t2", "name": "late", "duration_ms": 9e12}),
+        response(2, 5, {"id": "t1", "uri": "old:1", "name": "old"}, {"id": "T3", "name": "other case"}),
+        response(3, 10, {"id": "t2", "name": " ", "uri": "", "duration_ms": 999, "album": {"name": "album"}}, {"id": "t4", "name": "song 4"}),
+        response(4, 20, {"id": None, "name": "no id"}, {"id": "t9", "name": "not stored"}),
+    ], SEARCH_RESPONSES)
+    songs, report = refresh_songs(t, responses)
+    assert sorted(map(tuple, report.collect())) == [
+        (1, "new:1", "song 1", None, 200, True), (2, "uri:2", "song 2", "album", 200, False)]
+    updated = overlay(t.songs, songs, "song_id")
+    assert updated.count() == 5 and refresh_songs(t.with_(songs=updated), responses)[1].count() == 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from encore.plans import reports, transforms
+from encore.plans import reports, streams, transforms
 from tests.duckdb_check import assert_same, sql_for
 
 QUERIES = {
@@ -34,6 +34,8 @@ QUERIES = {
     "search_catalog": reports.search_catalog,
     "user_visits": reports.user_visits,
     "host_funnel": reports.host_funnel,
+    "play_order_audit": reports.play_order_audit,
+    "stream_trending_songs": streams.stream_trending_songs,
     "close_idle_sessions": transforms.close_idle_sessions,
     "merge_duplicate_artists": transforms.merge_duplicate_artists,
     "enrich_queue": reports.enrich_queue,

@@ -15,7 +15,8 @@ from encore.sources.requests import read_counts, request_summary, split_requests
 from encore.operators.lookups import queued_between
 from encore.sources.schemas import TABLE_SCHEMAS
 from encore.sources.tables import load_requests, load_tables, read_queue_days, read_table, write_queue_days
-from encore.streaming import apply, board as live_board, requests as live_requests, votes as live_votes
+from encore.streaming import apply, board as live_board, requests as live_requests, trending as live_trending, votes as live_votes
+from tests.duckdb_check import assert_same, sql_for
 from tests.helpers import artist, at, frame, item, session, song, tables, user, vote
 
 
@@ -154,3 +155,14 @@ def test_stream_enqueue_in_pieces_keeps_positions_and_ids_unique(spark, sf001):
     assert items.count() == items.select("session_id", "position").distinct().count()
     queued = outcomes.where("outcome = 'queued'").count()
     assert items.count() == t.queue_items.count() + queued
+
+
+def test_trending_songs_with_late_files_and_a_restart(spark, sf001):
+    work = Path(tempfile.mkdtemp(prefix="run-"))
+    files = split_files(Path(sf001), "queue_items", 2, work)
+    stage(files[:1], work / "landing")
+    first = live_trending.stream_trending_songs(spark, str(work / "landing"), str(work / "out"))
+    assert first.groupBy("window_end").count().where("count > 10").count() == 0 and first.count() > 0
+    stage(files[1:], work / "landing")
+    assert_same(live_trending.stream_trending_songs(spark, str(work / "landing"), str(work / "out"), max_files_per_trigger=1),
+                sf001, sql_for("stream_trending_songs"))
