@@ -7,7 +7,7 @@ import re
 import tracemalloc
 from collections import defaultdict
 
-from encore.llm.private_data import (KINDS, find_private_data, learn_span_model, luhn, mask_private_data, masked,
+from encore.llm.private_data import (KINDS, all_spans, find_private_data, learn_span_model, luhn, mask_private_data, masked,
                                      strict_spans)
 from encore.llm.quality_model import learn_quality, score_quality
 from encore.llm.repetition import RepetitionLimits, drop_repetitive, measure, measure_repetition
@@ -97,6 +97,63 @@ def test_model_adds_spans_and_masks_them(documents, no_documents, rows):
     assert find_private_data(no_documents).count() == 0 and mask_private_data(no_documents).count() == 0
 
 
+def marked_texts(n: int, seed: int) -> list[tuple[str, list[tuple[int, int, int]]]]:
+    """Made-up texts with the places of their made-up personal data, among numbers that are none."""
+    rng = random.Random(seed)
+
+    def number(form: str) -> str:
+        return "".join(rng.choice("23456789") if c == "9" else c for c in form)
+
+    def card(joint: str) -> str:
+        start = "4" + number("9" * 14)
+        digits = next(start + d for d in "0123456789" if luhn(start + d))
+        return joint.join(digits[i:i + 4] for i in range(0, 16, 4))
+
+    def octets(joint: str) -> str:
+        return joint.join(str(rng.randint(1, 255)) for _ in range(4))
+
+    def name() -> str:
+        return "".join(rng.choices("aeiourstln", k=6))
+
+    makers = [
+        (0, "write to", lambda: f"{name()}@{name()}.com"), (0, "write to", lambda: f"{name()} (at) {name()} (dot) com"),
+        (0, "email", lambda: f"{name()} at {name()} dot org"), (1, "from host", lambda: octets(".")), (1, "from host", lambda: octets("[.]")),
+        (2, "paid by card", lambda: card(" ")), (2, "paid by card", lambda: card("")),
+        (3, "please call", lambda: number("+1 (999) 999-9999")), (3, "please call", lambda: number("(999) 999-9999")),
+        (3, "phone", lambda: number("999-999-9999")),
+        (None, "order", lambda: number("9999 9999 9999 999")), (None, "isbn", lambda: number("999-9-99-999999-9")),
+        (None, "tracking id", lambda: number("9999999999999")), (None, "total score", lambda: number("99/99 999-999")),
+        (None, "we met at", lambda: f"{name()}. {name()}"),
+    ]
+    texts = []
+    for _ in range(n):
+        text, marked = name(), []
+        for kind, lead, make in rng.sample(makers, 4):
+            text += f" {name()} {lead} "
+            body = make()
+            if kind is not None:
+                marked.append((len(text), kind, len(text) + len(body)))
+            text += f"{body} {name()} {name()} {name()} {name()} {name()}."
+        texts.append((text, marked))
+    return texts
+
+
+def test_added_spans_raise_recall_and_stay_precise(spark):
+    train = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(marked_texts(1500, 1))], "doc_id long, text string")
+    model = learn_span_model(train)
+    true, strict, found = set(), set(), set()
+    for i, (text, marked) in enumerate(marked_texts(500, 2)):
+        base, spans = all_spans(text, model)
+        true.update((i, *s) for s in marked)
+        strict.update((i, *s) for s in base)
+        found.update((i, *s) for s in spans)
+    added = found - strict
+    figures = {"strict recall": len(strict & true) / len(true), "recall": len(found & true) / len(true),
+               "strict precision": len(strict & true) / len(strict), "added precision": len(added & true) / len(added)}
+    assert figures["strict recall"] < 0.6 and figures["recall"] > 0.9, figures
+    assert figures["strict precision"] > 0.9 and figures["added precision"] > 0.9, figures
+
+
 def test_quality_of_held_out_texts(spark, documents, no_documents):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("aeioustrnl", k=rng.randint(2, 7))) for _ in range(500)]
