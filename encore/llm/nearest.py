@@ -4,12 +4,14 @@ A vector is cut into segments, and each keeps its mean and deviation. For two ve
 segments of length * (product of means + product of deviations) is never below the inner product, so
 its negative bounds their distance, the negative inner product, from below. The bound is taken with few
 segments for all pairs, with more for those left, and the exact product is computed for survivors.
+
+Queries and vectors are dealt into parts of bounded size, and every part of the queries meets every part
+of the vectors in a task of its own. Neither side passes through the driver.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,7 @@ from pyspark.sql import functions as F
 from encore.session import new_run_dir
 
 MATCH_SCHEMA = "query_id long, vec_id long, score long"
-
-
-def quantised(vectors: list, scale: int) -> np.ndarray:
-    return np.floor(np.array(vectors, dtype=np.float64) * scale)
+RESULT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
 def segment_statistics(vectors: np.ndarray, n_segments: int) -> np.ndarray:
@@ -60,59 +59,72 @@ class BestMatches:
                 self.scores[i], self.ids[i] = scores[best], found[best]
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """Rows with an id and a vector of finite numbers only."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-            .where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite))
+def write_usable(vectors: DataFrame, path: str, scale: int) -> DataFrame:
+    """Rows with an id and a vector of finite numbers only, components as ``floor(scale * x)``, read back from ``path``."""
+    embedding = F.col("embedding").cast("array<double>")
+    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    (vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
+     .select("vec_id", F.size("embedding").alias("length"),
+             F.transform(embedding, lambda x: F.floor(x * scale).cast("double")).alias("embedding"))
+     .write.parquet(path))
+    return vectors.sparkSession.read.schema("vec_id long, length int, embedding array<double>").parquet(path)
+
+
+def n_parts(vectors: DataFrame, part_bytes: int, least: int = 1) -> int:
+    """Parts of at most about ``part_bytes``, but ``least`` of them where each still gets some thousand vectors."""
+    rows, numbers = vectors.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    return max(1, -(-numbers * 8 // part_bytes), min(least, rows // 4096))
+
+
+def matrix(table: pa.Table) -> np.ndarray:
+    return table.column("embedding").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
-                block_size: int = 4096) -> DataFrame:
+                part_bytes: int = 32 << 20) -> DataFrame:
     """For each row of ``queries`` the ``k`` rows of ``vectors`` with the largest inner product.
 
-    Both hold vec_id and embedding; components are first turned into ``floor(scale * x)``. Vectors that
-    are null, empty or hold a null or non-finite component take no part, nor does a query's own id or a
-    vector of another length. Returns query_id, rank (from 1), vec_id, score; equal scores go to the
-    smaller vec_id. Queries go to the tasks in blocks of ``block_size``; each block is one pass over
-    all vectors, in which no vector is shuffled.
+    Both hold vec_id and embedding; other columns are ignored. Components are first turned into
+    ``floor(scale * x)``. Vectors that are null, empty or hold a null or non-finite component take no part,
+    nor does a query's own id or a vector of another length. Returns query_id, rank (from 1), vec_id, score;
+    equal scores go to the smaller vec_id. A query stored repeatedly is asked once; a repeated row of
+    ``vectors`` is a match for each time it is stored. Without queries or vectors there are no rows.
+
+    A task holds one part of each side, at most about ``part_bytes`` each.
     """
     spark = vectors.sparkSession
     run = new_run_dir(spark, "top_matches")
-    candidates = usable(vectors)
-    waiting = usable(queries).withColumn("length", F.size("embedding")).orderBy("length", "vec_id").toLocalIterator()
-    n_blocks, held = 0, next(waiting, None)
-    while held is not None:
-        block, length = [held], held["length"]
-        held = None
-        for row in waiting:
-            if row["length"] != length or len(block) == block_size:
-                held = row
-                break
-            block.append(row)
-        shared = spark.sparkContext.broadcast(
-            (np.array([r["vec_id"] for r in block]), quantised([r["embedding"] for r in block], scale)))
-
-        def search(batches: Iterator[pa.RecordBatch], shared=shared, length=length) -> Iterator[pa.RecordBatch]:
-            query_ids, block_vectors = shared.value
-            best = BestMatches(query_ids, block_vectors, k)
-            for batch in batches:
-                for start in range(0, batch.num_rows, 2048):
-                    part = batch.slice(start, 2048)
-                    ids = part.column("vec_id").to_numpy()
-                    flat = part.column("embedding").flatten().to_numpy()
-                    best.add(ids, np.floor(flat.reshape(len(ids), length) * scale))
-            sizes = [len(x) for x in best.ids]
-            yield pa.RecordBatch.from_pydict({
-                "query_id": np.repeat(query_ids, sizes), "vec_id": np.concatenate(best.ids),
-                "score": np.concatenate(best.scores).astype(np.int64)})
-
-        (candidates.where(F.size("embedding") == length).mapInArrow(search, MATCH_SCHEMA)
-         .write.parquet(posixpath.join(run, f"block={n_blocks}")))
-        shared.unpersist()
-        n_blocks += 1
-    found = (spark.read.schema(MATCH_SCHEMA).parquet(*[posixpath.join(run, f"block={i}") for i in range(n_blocks)])
-             if n_blocks else spark.createDataFrame([], MATCH_SCHEMA))
+    stored = write_usable(vectors, posixpath.join(run, "vectors"), scale)
+    asked = write_usable(queries.select("vec_id", "embedding").distinct(), posixpath.join(run, "queries"), scale)
+    vector_parts = n_parts(stored, part_bytes, least=spark.sparkContext.defaultParallelism)
+    query_parts = n_parts(asked, part_bytes)
+
+    def dealt(table: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
+        # Places in written files are the same in every attempt, and they deal out repeated rows as well.
+        place = F.xxhash64(F.monotonically_increasing_id())
+        return (table.withColumn(own, F.pmod(place, F.lit(parts)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)).cast("array<long>"))))
+
+    def search(asked_part: pa.Table, stored_part: pa.Table) -> pa.Table:
+        found = [pa.table({"query_id": [], "vec_id": [], "score": []}, RESULT)]
+        if asked_part.num_rows and stored_part.num_rows:
+            query_ids, ids = asked_part.column("vec_id").to_numpy(), stored_part.column("vec_id").to_numpy()
+            query_vectors, stored_vectors = matrix(asked_part), matrix(stored_part)
+            for first in range(0, len(query_ids), 4096):
+                best = BestMatches(query_ids[first:first + 4096], query_vectors[first:first + 4096], k)
+                for start in range(0, len(ids), 2048):
+                    best.add(ids[start:start + 2048], stored_vectors[start:start + 2048])
+                found.append(pa.table({
+                    "query_id": np.repeat(best.query_ids, [len(x) for x in best.ids]), "vec_id": np.concatenate(best.ids),
+                    "score": np.concatenate(best.scores).astype(np.int64)}, RESULT))
+        return pa.concat_tables(found)
+
+    keys = ["length", "query_part", "vector_part"]
+    found = (dealt(asked, "query_part", query_parts, "vector_part", vector_parts).groupBy(*keys)
+             .cogroup(dealt(stored, "vector_part", vector_parts, "query_part", query_parts).groupBy(*keys))
+             .applyInArrow(search, MATCH_SCHEMA))
+    found.write.parquet(posixpath.join(run, "found"))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+    return (spark.read.schema(MATCH_SCHEMA).parquet(posixpath.join(run, "found"))
+            .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

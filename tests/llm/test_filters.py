@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+
 from encore.llm.private_data import (KINDS, all_spans, find_private_data, learn_span_model, luhn, mask_private_data, masked,
                                      strict_spans)
-from encore.llm.quality_model import learn_quality, score_quality
+from encore.llm.quality_model import N_INPUTS, FactorisationMachine, fit_machine, inputs_of, learn_quality, score_quality
 from encore.llm.repetition import RepetitionLimits, drop_repetitive, measure, measure_repetition
 from encore.llm.words import words
 
@@ -170,3 +173,31 @@ def test_quality_of_held_out_texts(spark, documents, no_documents):
     assert score_quality(no_documents, machine).count() == 0
     unlearned = learn_quality(texts, labels.limit(0))
     assert score_quality(texts, unlearned).count() == 600
+
+
+def test_scores_equal_the_sum_over_all_pairs(rows):
+    rng = np.random.default_rng(2)
+    machine = FactorisationMachine(0.3, rng.normal(0, 0.5, N_INPUTS), rng.normal(0, 0.5, (N_INPUTS, 4)))
+    some = [text or "" for _, text, *_ in rows if len(text or "") < 400]
+    x = inputs_of(some)
+    expected = []
+    for start, end in itertools.pairwise(x.bounds):
+        inputs = list(zip(x.ids[start:end], x.values[start:end].astype(float)))
+        score = 0.3 + sum(machine.weights[i] * v for i, v in inputs)
+        score += sum(machine.vectors[i] @ machine.vectors[j] * v * w for (i, v), (j, w) in itertools.combinations(inputs, 2))
+        expected.append(1 / (1 + np.exp(-score)))
+    assert np.allclose(machine.scores(x), expected, atol=1e-5)
+
+
+def test_interactions_tell_apart_what_single_words_cannot():
+    """A text is good if it has both or neither of two words, which no sum of single weights expresses."""
+    rng = random.Random(3)
+    choices = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(1200)]
+    made_up = [" ".join(["left" if a else "west", "right" if b else "east"]) for a, b in choices]
+    labels = np.array([a == b for a, b in choices], dtype=np.float32)
+    samples = [(inputs_of(made_up[i:i + 50]), labels[i:i + 50]) for i in range(0, 1000, 50)]
+    machine = fit_machine(samples, passes=60)
+    held_out = inputs_of(made_up[1000:])
+    assert np.mean((machine.scores(held_out) >= 0.5) == labels[1000:]) > 0.95
+    machine.vectors[:] = 0
+    assert np.mean((machine.scores(held_out) >= 0.5) == labels[1000:]) < 0.8

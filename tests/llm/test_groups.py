@@ -222,20 +222,22 @@ def test_only_new_texts_are_shuffled_for_a_scan(spark, monkeypatch):
     assert 0 < plan.index("Aggregate") < plan.index("LeftSemi")  # an operator stands above its input
 
 
-def test_matches_equal_all_inner_products(spark):
+@pytest.mark.parametrize("part_bytes", [300, 32 << 20])
+def test_matches_equal_all_inner_products(spark, part_bytes):
     rng = np.random.default_rng(8)
     vectors = {i: rng.normal(0, 0.2, 12).astype("f4").tolist() for i in range(300)}
     vectors |= {i: vectors[7] for i in range(300, 330)} | {330: None, 331: [None] * 12, 332: [float("nan")] * 12, 333: [], 350: [1.0] * 3}
     table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<float>").repartition(4)
     queries = table.where("vec_id % 50 = 0")
+    queries = queries.unionByName(queries).withColumn("length", F.lit("clash"))
     found = defaultdict(list)
-    for r in top_matches(table, queries, block_size=3).orderBy("query_id", "rank").collect():
+    for r in top_matches(table, queries, part_bytes=part_bytes).orderBy("query_id", "rank").collect():
         found[r["query_id"]].append((r["vec_id"], r["score"]))
     good = {i: np.floor(np.array(v, "f8") * 256) for i, v in vectors.items() if i < 330}
     expected = {q: sorted(((i, int(v @ good[q])) for i, v in good.items() if i != q), key=lambda m: (-m[1], m[0]))[:5]
                 for q in range(0, 330, 50)}
     assert found == expected
-    assert top_matches(table, queries.limit(0)).count() == 0
+    assert top_matches(table, queries.limit(0)).count() == top_matches(table.limit(0), queries).count() == 0
 
 
 def test_digest_of_a_blob_is_that_of_its_bytes(spark):
