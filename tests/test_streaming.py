@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 import tempfile
 from datetime import date
@@ -157,6 +158,25 @@ def test_stream_enqueue_in_pieces_keeps_positions_and_ids_unique(spark, sf001):
     assert items.count() == t.queue_items.count() + queued
 
 
+def test_batches_start_from_the_newest_snapshot(spark, sf001, monkeypatch):
+    work = Path(tempfile.mkdtemp(prefix="run-"))
+    files = split_files(Path(sf001), "api_requests", 3, work)
+    source, out = work / "landing", str(work / "out")
+    t = load_tables(spark, sf001)
+    stage(files, source)
+    apply.stream_apply(spark, str(source), t, out, ["enqueue"], max_files_per_trigger=1, snapshot_every=2)
+    assert apply.newest_snapshot(spark, out, "queue_items", None)[0] == 2
+    assert apply.newest_snapshot(spark, out, "queue_items", 1) is None
+    state = apply.current_state(spark, t, out)
+    plan = state.queue_items._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_batch#\d+ >= 2", plan)
+    monkeypatch.setattr(apply, "newest_snapshot", lambda *_: None)
+    from_all_deltas = apply.current_state(spark, t, out)
+    for table in ("artists", "songs", "queue_items"):
+        columns = getattr(t, table).columns
+        assert rows(getattr(state, table), *columns) == rows(getattr(from_all_deltas, table), *columns)
+
+
 def test_trending_songs_with_late_files_and_a_restart(spark, sf001):
     work = Path(tempfile.mkdtemp(prefix="run-"))
     files = split_files(Path(sf001), "queue_items", 2, work)
