@@ -82,3 +82,14 @@ def test_matches_duckdb_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_duckdb_sql_on_odd_rows(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), odd, sql_for(name))
+
+
+def test_attendance_of_tables_too_large_to_broadcast(spark, sf001):
+    """Changed rows then meet the stored ones in shuffled joins, whose unions adaptive execution must be able to run."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        assert_same(reports.peak_attendance(spark, sf001), sf001, sql_for("peak_attendance"))
+    finally:
+        spark.conf.set(key, before)
