@@ -11,6 +11,9 @@ from encore.functions.text import blank_to_null, fold_name, strip_space
 from encore.sources.search import flatten_tracks
 from encore.sources.tables import Tables
 
+# Pairs of songs that one task counts.
+PAIRS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class MergedArtists:
@@ -83,26 +86,47 @@ def candidate_pairs(queued: DataFrame, least_shared: int) -> DataFrame:
             .select(F.col("x.song_id").alias("a"), F.col("y.song_id").alias("b")).distinct())
 
 
-def related_songs(t: Tables, k: int = 10, least_shared: int = 2) -> DataFrame:
+def shared_sessions(queued: DataFrame, sessions: DataFrame, least_shared: int, large: int = 2000) -> DataFrame:
+    """Pairs (a, b) of songs with the number of sessions in ``queued`` (session_id, song_id) that hold both.
+
+    Pairs are counted where they meet, in sessions of up to ``large`` songs. All pairs of a session go to its song with
+    the fewest ``sessions`` (song_id, sessions), so a song that is queued everywhere doesn't fill one task. Larger
+    sessions would give too many pairs: these are looked up for pairs that met elsewhere or may share several of them.
+    """
+    sizes = queued.groupBy("session_id").agg(F.count("*").alias("size"))
+    is_large = F.col("size") > large
+    met, n_large = sizes.agg(F.sum(F.when(~is_large, F.col("size") * F.col("size") / 2)), F.count_if(is_large)).first()
+    small = queued if not n_large else queued.join(sizes.where(is_large), "session_id", "left_anti")
+    members = (small.join(sessions, "song_id").groupBy("session_id")
+               .agg(F.sort_array(F.collect_list(F.struct("sessions", "song_id")))["song_id"].alias("songs")))
+    partners = (members.select("songs", F.posexplode("songs").alias("place", "a"))
+                .select("a", F.slice("songs", F.col("place") + 2, F.size("songs")).alias("others")).where(F.size("others") > 0))
+    pairs = (partners.repartition(int(met or 0) // PAIRS_PER_TASK + 1, "a").select("a", F.explode("others").alias("b"))
+             .groupBy("a", "b").agg(F.count("*").alias("shared_sessions")))
+    if n_large:
+        rest = queued.join(sizes.where(is_large), "session_id", "left_semi").select("session_id", "song_id")
+        held = rest.groupBy("song_id").agg(F.collect_set("session_id").alias("held"))
+        pairs = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared_sessions")
+                 .unionByName(candidate_pairs(rest, least_shared).withColumn("shared_sessions", F.lit(0).cast("long")))
+                 .groupBy("a", "b").agg(F.sum("shared_sessions").alias("shared_sessions"))
+                 .join(held.toDF("a", "held_a"), "a", "left").join(held.toDF("b", "held_b"), "b", "left")
+                 .select("a", "b", (F.col("shared_sessions") + F.coalesce(F.array_size(F.array_intersect("held_a", "held_b")), F.lit(0)))
+                         .alias("shared_sessions")))
+    return pairs.where(F.col("shared_sessions") >= least_shared)
+
+
+def related_songs(t: Tables, k: int = 10, least_shared: int = 2, large: int = 2000) -> DataFrame:
     """Per song, the ``k`` songs most alike by the sessions in which both were queued.
 
     Similarity is the number of sessions with both songs over the number with either. Songs queued in fewer
-    than ``least_shared`` sessions can't reach that many shared ones and leave before songs are paired. Shared
-    sessions are counted in full for candidates only, by looking up the sessions of the song that has fewer.
+    than ``least_shared`` sessions can't reach that many shared ones and leave before songs are paired.
     """
     queued = (t.stored("queue_items").select("session_id", "song_id").distinct()
               .join(t.songs.select("song_id"), "song_id", "left_semi"))
     sessions = queued.groupBy("song_id").agg(F.count("*").alias("sessions")).where(F.col("sessions") >= least_shared)
     queued = queued.join(sessions.select("song_id"), "song_id", "left_semi")
-    pairs = (candidate_pairs(queued, least_shared)
-             .join(sessions.toDF("a", "sessions_a"), "a").join(sessions.toDF("b", "sessions_b"), "b"))
-    fewer = F.col("sessions_a") <= F.col("sessions_b")
-    looked_up = pairs.select("*", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("song_id"),
-                             F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other"))
-    other = queued.select("session_id", F.col("song_id").alias("other"))
-    pairs = (looked_up.join(queued, "song_id").join(other, ["session_id", "other"])
-             .groupBy("a", "b", "sessions_a", "sessions_b").agg(F.count("*").alias("shared_sessions"))
-             .where(F.col("shared_sessions") >= least_shared)
+    pairs = (shared_sessions(queued, sessions, least_shared, large)
+             .join(sessions.toDF("a", "sessions_a"), "a").join(sessions.toDF("b", "sessions_b"), "b")
              .withColumn("similarity", F.col("shared_sessions")
                          / (F.col("sessions_a") + F.col("sessions_b") - F.col("shared_sessions"))))
     both = pairs.withColumn("pair", F.explode(F.array(

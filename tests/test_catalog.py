@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import json
 
-from encore.operators.catalog import candidate_pairs, merge_duplicate_artists, refresh_songs
+from encore.operators.catalog import candidate_pairs, merge_duplicate_artists, refresh_songs, related_songs, shared_sessions
 from encore.sources.schemas import SEARCH_RESPONSES
 from encore.sources.tables import load_tables, overlay
-from tests.helpers import at, song, tables
+from tests.helpers import at, item, song, tables
 
 
 def test_merging_artists_leaves_distinct_names_and_every_song(spark, sf001):
@@ -36,6 +36,25 @@ def test_a_large_session_gives_few_pairs(spark):
     assert {tuple(r) for r in pairs.collect()} == {(song, song + 1) for song in range(0, 300, 2)}  # not 44,850
 
 
+def test_large_sessions_count_in_full(spark):
+    """Songs share small sessions, large ones or one of each, wherever the line between them is."""
+    rows = [(session, song) for session in range(12) for song in range(1, 3 * session + 2) if (song * 7 + session) % 3]
+    t = tables(spark, songs=[song(i, 1) for i in range(1, 40)], queue_items=[item(i, *row, position=i) for i, row in enumerate(rows)])
+    expected = sorted(map(tuple, related_songs(t).collect()))
+    assert len(expected) > 100
+    for large in (0, 5, 12):
+        assert sorted(map(tuple, related_songs(t, large=large).collect())) == expected
+
+
+def test_pairs_of_songs_are_shuffled_once(spark):
+    """What grows with the pairs is dealt out by one song of each; no lookup of sessions multiplies them."""
+    queued = spark.createDataFrame([(session, song) for session in range(50) for song in range(40)], "session_id long, song_id long")
+    sessions = queued.groupBy("song_id").count().toDF("song_id", "sessions")
+    plan = shared_sessions(queued, sessions, 2)._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("Generate explode(others")]
+    assert "Exchange" not in after and "Join" not in after
+
+
 def response(rid: int, when: float, *tracks: dict) -> tuple:
     # A made-up answer of a search provider.
     return rid, at(when), "typed", json.dumps({"tracks": {"items": list(tracks)}})
