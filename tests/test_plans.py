@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.plans import reports
@@ -33,3 +35,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(reports.top_queued_songs(spark, sf001))
     assert "ReadSchema: struct<queue_item_id:bigint,song_id:bigint>" in text
     assert "ReadSchema: struct<song_id:bigint,song_name:string,artist_id:bigint>" in text
+
+
+def test_the_board_is_not_shuffled_for_the_viewers_votes(spark, sf001):
+    """There is a row for each viewer and item; only the far fewer votes are dealt out by viewer."""
+    assert not re.search(r"hashpartitioning\(queue_item_id#\d+L?, (viewer_)?user_id", plan_text(reports.queue_board(spark, sf001)))
