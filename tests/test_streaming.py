@@ -186,3 +186,20 @@ def test_trending_songs_with_late_files_and_a_restart(spark, sf001):
     stage(files[1:], work / "landing")
     assert_same(live_trending.stream_trending_songs(spark, str(work / "landing"), str(work / "out"), max_files_per_trigger=1),
                 sf001, sql_for("stream_trending_songs"))
+
+
+def test_trending_songs_are_dealt_into_tasks_by_their_number(spark):
+    """A task gets a bounded part of the counts, however many there are, and only its best songs leave it."""
+    counts = spark.range(6000).select(F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") % 72 * 3600).alias("hour"),
+                                      (F.col("id") % 1000).alias("song_id"), F.lit(1).cast("long").alias("items"))
+    counts = counts.withColumn("day", F.to_date("hour"))
+    sizes = live_trending.dealt_by_day(counts, 500).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert 6000 <= sizes[0] <= 12000 and sizes[1] <= 2000
+    ends = counts.select(F.explode(live_trending.windows_of()).alias("window_end")).distinct()
+    found = live_trending.top_of_windows(counts.unionByName(counts), ends, 3)
+    totals = counts.select("song_id", F.explode(live_trending.windows_of()).alias("window_end")).groupBy("window_end", "song_id").count()
+    best = {}
+    for r in totals.collect():
+        best.setdefault(r["window_end"], []).append((-r["count"], r["song_id"]))
+    expected = sorted((end, song, rank, -n) for end, songs in best.items() for rank, (n, song) in enumerate(sorted(songs)[:3], 1))
+    assert rows(found, "window_end", "song_id", "rank", "queue_count") == expected
