@@ -42,17 +42,23 @@ def _key_text(columns: list[str]) -> F.Column:
     return F.concat_ws("|", *[F.col(c).cast("string") for c in columns])
 
 
-def check_unique(t: Tables) -> DataFrame:
-    """Key values held by two or more distinct rows: table_name, constraint_name, key_value, row_count."""
+def check_unique(t: Tables, rows_in_task: int = 500_000) -> DataFrame:
+    """Key values held by two or more distinct rows: table_name, constraint_name, key_value, row_count.
+
+    Hardly any row or key repeats, so nothing is summed up before a shuffle. Rows are dealt out by their content, then
+    keys by their value, into as many tasks as it takes for ``rows_in_task`` rows each.
+    """
     tables = dict(t.items())
-    distinct = {name: df.distinct() for name, df in tables.items()}
+    sizes = _union([df.agg(F.count("*").alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()])
+    tasks = {name: 1 + n // rows_in_task for name, n in sizes.collect()}
+    distinct = {name: df.repartition(tasks[name], *df.columns).distinct() for name, df in tables.items()}
     checks = [(name, f"pk_{name}", [PRIMARY_KEYS[name]], {}) for name in TABLE_SCHEMAS]
     checks += [(table, constraint, cols, {"username": fold_name("username")} if constraint == "uq_users_username"
                 else {}) for constraint, (table, cols) in UNIQUE_KEYS.items()]
     frames = []
     for table, constraint, cols, folded in checks:
         df = distinct[table].select(*[folded.get(c, F.col(c)).alias(c) for c in cols])
-        df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+        df = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])).repartition(tasks[table], *cols)
         frames.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))
                       .where(F.col("row_count") > 1)
                       .select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
