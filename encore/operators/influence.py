@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +18,16 @@ def vote_links(t: Tables) -> DataFrame:
             .where("voter <> added_by").groupBy("voter", F.col("added_by").alias("user_id")).agg(F.count("*").alias("n")))
 
 
-def taste_makers(t: Tables, out: str, damping: float = 0.85, tolerance: float = 1e-5, most_steps: int = 200) -> DataFrame:
+def taste_makers(t: Tables, out: str, damping: float = 0.85, tolerance: float = 5e-6, most_steps: int = 300) -> DataFrame:
     """user_id, votes_received, score for every user who voted for, or drew votes from, somebody else.
 
     A user hands ``damping`` of the own score on, split over the votes cast; the rest, and the scores of those who cast
-    none, are shared by all alike. Scores add up to 1. Steps are repeated until no score moves by more than ``tolerance``
-    of itself, and each step is written below ``out``. The driver reads two numbers for each step.
+    none, are shared by all alike. Scores add up to 1. In each step the voters whose scores have moved most since they
+    were last handed on hand on the difference, until no score has moved by more than ``tolerance`` of itself. So later
+    steps move few rows, and the links stay where their voters are. Each step is written below ``out``. The driver reads
+    two numbers for each step.
     """
+    spark = t.votes.sparkSession
     links = vote_links(t)
     cast = links.groupBy("voter").agg(F.sum("n").alias("cast"))
     shares = materialize(links.join(cast, "voter").select("voter", "user_id", "n", (F.col("n") / F.col("cast")).alias("share")),
@@ -35,18 +39,29 @@ def taste_makers(t: Tables, out: str, damping: float = 0.85, tolerance: float =
     n_users, n_voters = users.agg(F.count("*"), F.count_if("votes")).first()
     if not n_users:
         return users.select("user_id", "votes_received", F.lit(0.0).alias("score"))
-    scores, handed_on = users.withColumn("score", F.lit(1 / n_users)), n_voters / n_users
-    for step in range(most_steps):
-        drawn = (shares.join(scores.select(F.col("user_id").alias("voter"), "score"), "voter")
-                 .groupBy("user_id").agg(F.sum(F.col("share") * F.col("score")).alias("drawn")))
-        alike = (1 - damping * handed_on) / n_users
-        scores = materialize(
-            scores.withColumnRenamed("score", "before").join(drawn, "user_id", "left")
-            .select("user_id", "votes_received", "votes", "before",
-                    (F.lit(alike) + damping * F.coalesce("drawn", F.lit(0.0))).alias("score")), posixpath.join(out, f"step={step}"))
-        moved, handed_on = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")),
-                                      F.coalesce(F.sum(F.when(F.col("votes"), F.col("score"))), F.lit(0.0))).first()
-        scores = scores.drop("before")
-        if moved <= tolerance:
-            return scores.select("user_id", "votes_received", "score")
-    raise RuntimeError(f"scores still move by {moved:.1e} of themselves after {most_steps} steps")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_voter = (shares.select("voter", "user_id", "share").repartition(tasks, "voter").sortWithinPartitions("voter")
+                .persist(StorageLevel.DISK_ONLY))
+    # ``handed`` is the part of a voter's score that has been handed on so far, null for users who cast no votes.
+    start = F.when(F.col("votes"), F.lit(1 / n_users))
+    state = users.select("user_id", F.lit(0.0).alias("drawn"), start.alias("handed"), start.alias("change"))
+    handed_on, least = n_voters / n_users, tolerance
+    try:
+        for step in range(most_steps):
+            drawn = (by_voter.join(state.where("change <> 0").select(F.col("user_id").alias("voter"), "change"), "voter")
+                     .groupBy("user_id").agg(F.sum(F.col("share") * F.col("change")).alias("more")))
+            score = F.lit((1 - damping * handed_on) / n_users) + damping * F.col("drawn")
+            moved = F.abs(score - F.col("handed")) / score
+            state = materialize(
+                state.select("user_id", "drawn", "handed").join(drawn, "user_id", "left")
+                .withColumn("drawn", F.col("drawn") + F.coalesce("more", F.lit(0.0)))
+                .select("user_id", "drawn", F.when(moved > least, score).otherwise(F.col("handed")).alias("handed"),
+                        F.when(moved > least, score - F.col("handed")).alias("change")),
+                posixpath.join(out, f"step={step}"))
+            most, handed_on = state.agg(F.max(F.coalesce(F.abs("change") / F.col("handed"), moved)), F.sum("handed")).first()
+            if most <= tolerance:
+                return users.join(state.select("user_id", score.alias("score")), "user_id").select("user_id", "votes_received", "score")
+            least = max(tolerance, most / 10)
+    finally:
+        by_voter.unpersist()
+    raise RuntimeError(f"scores still move by {most:.1e} of themselves after {most_steps} steps")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from encore.operators.influence import taste_makers
 from encore.plans import reports
@@ -48,3 +49,12 @@ def test_scores_of_few_users(spark):
                  votes=[vote(1, 1, 2), vote(2, 1, 3), vote(3, 2, 3), vote(4, 1, 1), vote(5, 9, 3)])
     check(taste_makers(few, f"{out}/few"), few)
     assert taste_makers(tables(spark), f"{out}/none").count() == 0
+
+
+def test_only_scores_that_moved_are_handed_on_again(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-") + "/scores"
+    taste_makers(load_tables(spark, sf001), out, tolerance=0.01)
+    steps = spark.read.option("basePath", out).parquet(f"{out}/step=*")
+    n_steps, voters, passed = steps.agg(F.count_distinct("step"), F.count("handed"), F.count("change")).first()
+    assert n_steps > 10 and passed < voters / 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()  # the links kept for the steps are let go
