@@ -4,6 +4,8 @@ Comparing each start with the whole queue of its session would cost the square o
 session are numbered in order of time, and an item waits with a given number of votes from one start to another. Each
 such span is cut into blocks of 1, 2, 4, 8 ... starts, and each block keeps its best item only. A start then looks up the
 few blocks that hold it, one for each size, so a session of any length is spread over many tasks.
+
+Rows are dealt out to as many tasks as their number asks for, so that a task's memory doesn't grow with the tables.
 """
 
 from __future__ import annotations
@@ -15,7 +17,15 @@ from encore.operators.sequencing import running, time_bucket
 from encore.sources.tables import Tables
 
 
-def places(t: Tables) -> tuple[DataFrame, DataFrame]:
+def dealt(t: Tables, rows_in_task: int) -> tuple[Tables, int]:
+    """The tables with distinct queue items and votes dealt out by item, and the number of tasks that hold them."""
+    items, votes = t.stored("queue_items"), t.stored("votes")
+    tasks = 1 + (items.count() + votes.count()) // rows_in_task
+    return t.with_(queue_items=items.repartition(tasks, "queue_item_id").dropDuplicates(["queue_item_id"]),
+                   votes=votes.repartition(tasks, "queue_item_id").dropDuplicates(["queue_item_id", "vote_id"])), tasks
+
+
+def places(t: Tables, tasks: int) -> tuple[DataFrame, DataFrame]:
     """Items (session_id, queue_item_id, queued, gone, start) and votes (queue_item_id, place, n) among the session's starts.
 
     A place is the number of starts of the session before that moment: the first start that finds an item queued, a
@@ -32,13 +42,13 @@ def places(t: Tables) -> tuple[DataFrame, DataFrame]:
               .withColumn("is_start", F.when(F.col("kind") == "start", 1).otherwise(0)))
     # At equal times starts come last, so that they don't count as earlier than the other events.
     placed = running(events, ["session_id"], ["time", "is_start", "queue_item_id"], time_bucket("time", 3600), F.col("is_start"),
-                     "place", before=True)
+                     "place", before=True, tasks=tasks)
 
     def place(kind: str):
         return F.max(F.when(F.col("kind") == kind, F.col("place"))).alias(kind)
 
-    return (placed.where("kind <> 'vote'").groupBy("session_id", "queue_item_id").agg(place("queued"), place("gone"), place("start")),
-            placed.where("kind = 'vote'").groupBy("queue_item_id", "place").agg(F.count("*").alias("n")))
+    return (placed.where("kind <> 'vote'").repartition(tasks, "queue_item_id").groupBy("session_id", "queue_item_id").agg(place("queued"), place("gone"), place("start")),
+            placed.where("kind = 'vote'").repartition(tasks, "queue_item_id").groupBy("queue_item_id", "place").agg(F.count("*").alias("n")))
 
 
 def best_of_blocks(spans: DataFrame) -> DataFrame:
@@ -56,13 +66,14 @@ def best_of_blocks(spans: DataFrame) -> DataFrame:
             .agg(F.max("item").alias("best"), F.count("*").alias("waiting")))
 
 
-def play_order_audit(t: Tables) -> DataFrame:
+def play_order_audit(t: Tables, rows_in_task: int = 300_000) -> DataFrame:
     """One row per song started: the item that was due, the votes of both at that time, and how many items waited.
 
     Waiting are the started item and those of its session that were queued by then, can be played and started later, or
     are still queued. The most votes win, then the earliest queued, then the lowest id.
     """
-    placed, votes = places(t)
+    t, tasks = dealt(t, rows_in_task)
+    placed, votes = places(t, tasks)
     playable = t.songs.where("track_uri IS NOT NULL").select("song_id")
     can_wait = (t.where("queue_items", "started_at IS NOT NULL OR status = 'Queued'").select("queue_item_id", "song_id", "queued_at")
                 .join(playable, "song_id", "left_semi").select("queue_item_id", F.unix_micros("queued_at").alias("since")))
@@ -85,7 +96,8 @@ def play_order_audit(t: Tables) -> DataFrame:
     lookups = (placed.where("start IS NOT NULL").join(starts, "session_id")
                .withColumn("size", F.explode(F.sequence(F.lit(0), F.ceil(F.log2("starts")).cast("int"))))
                .withColumn("block", F.expr("shiftright(start, size)")))
-    others = (lookups.join(best_of_blocks(spans), ["session_id", "size", "block"], "left").groupBy("session_id", "queue_item_id")
+    others = (lookups.join(best_of_blocks(spans), ["session_id", "size", "block"], "left")
+              .repartition(tasks, "queue_item_id").groupBy("session_id", "queue_item_id")
               .agg(F.max("best").alias("best"), F.coalesce(F.sum("waiting"), F.lit(0)).alias("others")))
     own = F.struct(F.coalesce("votes", F.lit(0)).cast("long").alias("votes"), (-F.col("since")).alias("since"),
                    (-F.col("queue_item_id")).alias("id"))
